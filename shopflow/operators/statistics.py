@@ -24,21 +24,29 @@ def sales_lines(store: Store) -> DataFrame:
             .select("order_id", "line_id", "product_id", "name", "quantity", "status"))
 
 
-def product_statistics(store: Store) -> DataFrame:
-    """Units sold (status COMPLETE) and waiting (any other status) per ordered product."""
-    lines = store.order_line.where(F.col("quantity").isNotNull()) \
-        .select("order_id", "product_id", "quantity")
-    orders = store.shop_order.select(F.col("id").alias("order_id"), "status")
+def units_by_status(order_line: DataFrame, shop_order: DataFrame) -> DataFrame:
+    """(product_id, sold, waiting) over lines whose order exists; NULL quantities skipped."""
+    lines = order_line.where(F.col("quantity").isNotNull()).select("order_id", "product_id", "quantity")
+    orders = shop_order.select(F.col("id").alias("order_id"), "status")
     done = F.col("status") == COMPLETE
-    per_product = (lines.join(orders, "order_id")
-                   .groupBy("product_id")
-                   .agg(F.sum(F.when(done, F.col("quantity")).otherwise(0)).alias("sold"),
-                        F.sum(F.when(~done, F.col("quantity")).otherwise(0)).alias("waiting")))
+    return (lines.join(orders, "order_id")
+            .groupBy("product_id")
+            .agg(F.sum(F.when(done, F.col("quantity")).otherwise(0)).alias("sold"),
+                 F.sum(F.when(~done, F.col("quantity")).otherwise(0)).alias("waiting")))
+
+
+def named_statistics(per_product: DataFrame, product: DataFrame) -> DataFrame:
+    """Product names with positive totals."""
     return (per_product.where((F.col("sold") > 0) | (F.col("waiting") > 0))
-            .join(store.product.select(F.col("id").alias("product_id"), "name"), "product_id")
+            .join(product.select(F.col("id").alias("product_id"), "name"), "product_id")
             .select("name", F.col("sold").cast("bigint"), F.col("waiting").cast("bigint")))
 
 
+def product_statistics(store: Store) -> DataFrame:
+    """Units sold (status COMPLETE) and waiting (any other status) per ordered product."""
+    return named_statistics(units_by_status(store.order_line, store.shop_order), store.product)
+
+
 PRODUCT_STATISTICS_SQL = """
 SELECT p.name,
        CAST(SUM(CASE WHEN o.status = 'COMPLETE' THEN l.quantity ELSE 0 END) AS BIGINT) AS sold,
@@ -87,7 +95,11 @@ def category_delivered(store: Store) -> DataFrame:
     Lines are summed per product before the fan-out to links, so the join
     multiplies per-product totals instead of every order line.
     """
-    per_product = completed_units_per_product(store)
+    return category_delivered_from(completed_units_per_product(store), store)
+
+
+def category_delivered_from(per_product: DataFrame, store: Store) -> DataFrame:
+    """Category totals from per-product completed units (product_id, units)."""
     return (per_product.join(_links(store).select("product_id", "name"), "product_id")
             .groupBy("name")
             .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("delivered")))
@@ -115,17 +127,19 @@ WHERE name NOT IN (
 """
 
 
-def zero_filled_categories(store: Store) -> DataFrame:
+def zero_filled_categories(store: Store, per_product: DataFrame | None = None) -> DataFrame:
     """Sold names with their units, plus every unsold category row with 0."""
-    sold = category_delivered(store)
+    if per_product is None:
+        per_product = completed_units_per_product(store)
+    sold = category_delivered_from(per_product, store)
     unsold = store.category.join(sold.select("name"), "name", "left_anti") \
         .select("name", F.lit(0).cast("bigint").alias("delivered"))
     return sold.unionByName(unsold)
 
 
-def category_statistics(store: Store) -> DataFrame:
+def category_statistics(store: Store, per_product: DataFrame | None = None) -> DataFrame:
     """Every category name ranked by delivered units, then name in binary order."""
-    ranked = number_rows(zero_filled_categories(store),
+    ranked = number_rows(zero_filled_categories(store, per_product),
                          [F.col("delivered").desc(), F.col("name").asc()], "rank")
     return ranked.select(F.col("rank").cast("int"), "name", "delivered")
 
