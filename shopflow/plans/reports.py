@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import approx, history, money, quality, reports, search
-from shopflow.plans.common import report_as_jsonl
+from shopflow.operators import approx, history, money, quality, reports, search, snapshot
+from shopflow.plans.common import persist_table, report_as_jsonl
+from shopflow.session import new_work_dir
 from shopflow.sources.store import read_store, read_table
 
 
@@ -120,3 +121,9 @@ def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame
 def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_daily_active_customers(read_table(spark, folder, "order_request"),
                                                 read_table(spark, folder, "order_event"))
+
+
+def store_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the eight store tables, schema-checked, into a new snapshot folder; rows per table."""
+    counts = snapshot.snapshot_store(read_store(spark, folder), new_work_dir(spark, "store_snapshot") + "/store")
+    return persist_table(spark, counts, "store_snapshot_counts")
