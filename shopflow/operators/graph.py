@@ -83,28 +83,30 @@ def wallet_identity_clusters(store: Store, order_event: DataFrame) -> DataFrame:
     return labelled.join(sizes, "cluster").select("node", "node_type", "cluster", "size")
 
 
-def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-                    max_rounds: int = 200) -> DataFrame:
-    """PageRank of products in the co-purchase graph, iterated to a fixed point."""
-    basket = cut(order_line.select("order_id", "product_id").distinct())
+def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+                    max_rounds: int = 300) -> DataFrame:
+    """PageRank of products in the co-purchase graph, iterated to a fixed point.
+
+    With uniform teleport and dangling products jumping uniformly, the rank is
+    proportional to the solution of x = 1 + d * P^T x, so each round needs no
+    global sum; the scores are normalised once at the end.
+    """
+    basket = order_line.select("order_id", "product_id").distinct()
     sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-    weights = cut(basket.join(sizes, "order_id").groupBy("product_id")
-                  .agg(F.count(F.lit(1)).alias("deg"), (F.sum("k") - F.count(F.lit(1))).alias("w")))
-    n = weights.count()
-    rank = cut(weights.select("product_id", "deg", "w", F.lit(1.0 / n).alias("r")))
+    by_product = cut(basket.repartition("product_id"))
+    by_order = cut(basket.repartition("order_id"))
+    weights = (basket.join(sizes, "order_id").groupBy("product_id")
+               .agg(F.count(F.lit(1)).alias("deg"), (F.sum("k") - F.count(F.lit(1))).alias("w")))
+    rank = cut(weights.select("product_id", "deg", "w", F.lit(1.0).alias("r")))
     for _ in range(max_rounds):
-        x = F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(F.lit(0.0))
-        rank_x = rank.withColumn("x", x)
-        dangling = rank_x.agg(F.sum(F.when(F.col("w") == 0, F.col("r")))).first()[0] or 0.0
-        per_order = basket.join(rank_x.select("product_id", "x"), "product_id") \
+        rank_x = rank.withColumn("x", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(F.lit(0.0)))
+        per_order = by_product.join(rank_x.select("product_id", "x"), "product_id") \
             .groupBy("order_id").agg(F.sum("x").alias("s"))
-        inflow = basket.join(per_order, "order_id").groupBy("product_id").agg(F.sum("s").alias("into"))
-        nxt = (rank_x.join(inflow, "product_id", "left")
-               .select("product_id", "deg", "w", "r",
-                       (F.lit((1 - damping) / n) + F.lit(damping) * (
-                           F.coalesce(F.col("into"), F.lit(0.0)) - F.col("deg") * F.col("x")
-                           + F.lit(dangling / n))).alias("r_next")))
-        nxt = cut(nxt)
+        inflow = by_order.join(per_order, "order_id").groupBy("product_id").agg(F.sum("s").alias("into"))
+        nxt = cut(rank_x.join(inflow, "product_id", "left")
+                  .select("product_id", "deg", "w", "r",
+                          (F.lit(1.0) + F.lit(damping) * (F.coalesce(F.col("into"), F.lit(0.0))
+                                                          - F.col("deg") * F.col("x"))).alias("r_next")))
         change = nxt.agg(F.max(F.abs(F.col("r_next") - F.col("r")) / F.col("r_next"))).first()[0]
         rank = nxt.select("product_id", "deg", "w", F.col("r_next").alias("r"))
         if change is None or change < tolerance:

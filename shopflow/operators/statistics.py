@@ -160,21 +160,32 @@ FROM allrows
 """
 
 
-def top_products_per_category(store: Store, top: int = 10) -> DataFrame:
-    """The ``top`` best-delivered products under each category name.
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 32) -> DataFrame:
+    """Rows ranked 1..k within each ``group`` value by ``order`` (a total order).
 
-    A product counts once per name however many links join them.  The ranking
-    window is partitioned by name and holds one row per (name, product) pair.
+    Ranking in two stages keeps a very large group out of a single task: each
+    group is first cut into ``salts`` slices that keep their own top ``k``, and
+    only those survivors (at most k x salts rows per group) are ranked together.
     """
     from pyspark.sql import Window
 
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*[c for c in df.columns if c != group]), F.lit(salts)))
+    first = Window.partitionBy(group, "_slice").orderBy(*order)
+    survivors = sliced.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_slice")
+    final = Window.partitionBy(group).orderBy(*order)
+    return survivors.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+
+
+def top_products_per_category(store: Store, top: int = 10) -> DataFrame:
+    """The ``top`` best-delivered products under each category name.
+
+    A product counts once per name however many links join them.
+    """
     per_product = completed_units_per_product(store).where(F.col("units") > 0)
     pairs = (_links(store).select("product_id", F.col("name").alias("category")).distinct()
              .join(per_product, "product_id"))
-    w = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("product_id").asc())
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select("category", F.col("rank").cast("int"), "product_id",
-                    F.col("units").cast("bigint")))
+    ranked = top_k_per_group(pairs, "category", [F.col("units").desc(), F.col("product_id").asc()], top)
+    return ranked.select("category", F.col("rank").cast("int"), "product_id", F.col("units").cast("bigint"))
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
