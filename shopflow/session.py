@@ -39,26 +39,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (it is where lineage is cut and where job
     outputs land).  Only a local session with no setting gets a fresh private
-    folder, which is then recorded in the session so every job agrees on it.
+    folder, registered as the context's checkpoint folder so every job agrees
+    on it (the setting itself is fixed once the session starts).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="shopflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
