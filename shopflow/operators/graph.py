@@ -83,13 +83,30 @@ def wallet_identity_clusters(store: Store, order_event: DataFrame) -> DataFrame:
     return labelled.join(sizes, "cluster").select("node", "node_type", "cluster", "size")
 
 
-def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
-                    max_rounds: int = 300) -> DataFrame:
+def _rank_step(rank: DataFrame, by_product: DataFrame, by_order: DataFrame, damping: float) -> DataFrame:
+    """One round of x = 1 + d * P^T x through the order-product incidence."""
+    rank_x = rank.withColumn("x", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(F.lit(0.0)))
+    per_order = by_product.join(rank_x.select("product_id", "x"), "product_id") \
+        .groupBy("order_id").agg(F.sum("x").alias("s"))
+    inflow = by_order.join(per_order, "order_id").groupBy("product_id").agg(F.sum("s").alias("into"))
+    return (rank_x.join(inflow, "product_id", "left")
+            .select("product_id", "deg", "w",
+                    (F.lit(1.0) + F.lit(damping) * (F.coalesce(F.col("into"), F.lit(0.0))
+                                                    - F.col("deg") * F.col("x"))).alias("r")))
+
+
+def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+                    max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
     """PageRank of products in the co-purchase graph, iterated to a fixed point.
 
     With uniform teleport and dangling products jumping uniformly, the rank is
-    proportional to the solution of x = 1 + d * P^T x, so each round needs no
-    global sum; the scores are normalised once at the end.
+    proportional to the solution of x = 1 + d * P^T x, so a round needs no
+    global sum; the scores are normalised once at the end.  Rounds run in
+    groups between checkpoints.  At each check the vector is rescaled so its
+    total satisfies the fixed point's balance (sum x = n + d * sum of x over
+    products with co-purchases), which removes the slowest-decaying part of
+    the error.  The loop stops when a round changes no score by more than
+    ``tolerance`` relative.
     """
     basket = order_line.select("order_id", "product_id").distinct()
     sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
@@ -97,19 +114,22 @@ def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: flo
     by_order = cut(basket.repartition("order_id"))
     weights = (basket.join(sizes, "order_id").groupBy("product_id")
                .agg(F.count(F.lit(1)).alias("deg"), (F.sum("k") - F.count(F.lit(1))).alias("w")))
-    rank = cut(weights.select("product_id", "deg", "w", F.lit(1.0).alias("r")))
-    for _ in range(max_rounds):
-        rank_x = rank.withColumn("x", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(F.lit(0.0)))
-        per_order = by_product.join(rank_x.select("product_id", "x"), "product_id") \
-            .groupBy("order_id").agg(F.sum("x").alias("s"))
-        inflow = by_order.join(per_order, "order_id").groupBy("product_id").agg(F.sum("s").alias("into"))
-        nxt = cut(rank_x.join(inflow, "product_id", "left")
-                  .select("product_id", "deg", "w", "r",
-                          (F.lit(1.0) + F.lit(damping) * (F.coalesce(F.col("into"), F.lit(0.0))
-                                                          - F.col("deg") * F.col("x"))).alias("r_next")))
-        change = nxt.agg(F.max(F.abs(F.col("r_next") - F.col("r")) / F.col("r_next"))).first()[0]
-        rank = nxt.select("product_id", "deg", "w", F.col("r_next").alias("r"))
+    rank = cut(weights.select("product_id", "deg", "w", F.lit(1.0 / (1.0 - damping)).alias("r")))
+    n = rank.count()
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check - 1):
+            rank = _rank_step(rank, by_product, by_order, damping)
+        before = cut(rank)
+        rank = cut(_rank_step(before, by_product, by_order, damping))
+        done += rounds_per_check
+        change, total, linked = (
+            rank.join(before.select("product_id", F.col("r").alias("r_before")), "product_id")
+            .agg(F.max(F.abs(F.col("r") - F.col("r_before")) / F.col("r")), F.sum("r"),
+                 F.sum(F.when(F.col("w") > 0, F.col("r")))).first())
         if change is None or change < tolerance:
             break
+        scale = n / (total - damping * (linked or 0.0))
+        rank = rank.withColumn("r", F.col("r") * F.lit(scale))
     total = rank.agg(F.sum("r")).first()[0]
     return rank.select("product_id", (F.col("r") / F.lit(total)).alias("score"))
