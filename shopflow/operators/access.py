@@ -27,6 +27,12 @@ def with_role_flag(df: DataFrame, store: Store, role_id: int, email_col: str = "
             .withColumn(out, F.coalesce(F.col(out), F.lit(False))).drop("_sender"))
 
 
+def keep_senders_with_role(df: DataFrame, store: Store, role_id: int, email_col: str = "email") -> DataFrame:
+    """Only the rows whose sender holds ``role_id``."""
+    who = holders(store, role_id)
+    return df.join(who, email_key(F.col(email_col)) == who["_sender"], "left_semi")
+
+
 def role_for_event(kind: Column) -> Column:
     """Pay and deliver need a customer; pickup needs a courier."""
     return F.when(kind == "pickup", F.lit(COURIER)).otherwise(F.lit(CUSTOMER))

@@ -35,3 +35,20 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest value of an id column, 0 for an empty table (a single scalar)."""
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def append_rows(table: DataFrame, rows: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
+    """Append ``rows`` to ``table`` under fresh ids continuing after the table's largest, in ``order``."""
+    numbered = number_rows(rows.drop(id_col) if id_col in rows.columns else rows, order, id_col,
+                           max_id(table, id_col) + 1)
+    return table.unionByName(numbered.select(*table.columns))
+
+
+def flag_repeats(df: DataFrame, key: list[str], order: str, out: str = "is_repeat") -> DataFrame:
+    """Flag every row whose key already appeared on an earlier row (by ``order``).
+
+    The first use per key is a partial aggregate joined back, so a key held
+    by a huge share of the rows is never gathered in one task.
+    """
+    first = df.groupBy(*key).agg(F.min(order).alias("_first"))
+    return df.join(first, key, "left").withColumn(out, F.col(order) > F.col("_first")).drop("_first")

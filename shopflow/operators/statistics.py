@@ -24,6 +24,12 @@ def sales_lines(store: Store) -> DataFrame:
             .select("order_id", "line_id", "product_id", "name", "quantity", "status"))
 
 
+SALES_LINES_SQL = """
+SELECT l.order_id, l.id AS line_id, l.product_id, p.name, l.quantity, o.status
+FROM order_line l JOIN shop_order o ON o.id = l.order_id JOIN product p ON p.id = l.product_id
+"""
+
+
 def units_by_status(order_line: DataFrame, shop_order: DataFrame) -> DataFrame:
     """(product_id, sold, waiting) over lines whose order exists; NULL quantities skipped."""
     lines = order_line.where(F.col("quantity").isNotNull()).select("order_id", "product_id", "quantity")
