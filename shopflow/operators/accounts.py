@@ -118,6 +118,16 @@ def delete_accounts(store: Store, auth_request: DataFrame) -> AuthOutcome:
         account_role=store.account_role.join(gone.withColumnRenamed("id", "account_id"), "account_id", "left_anti")))
 
 
+ACCOUNT_DELETION_SQL = """
+WITH d AS (SELECT request_id, lower(email) AS k FROM auth_request WHERE kind = 'delete'),
+s AS (SELECT lower(email) AS k, MIN(id) AS account_id FROM account GROUP BY 1),
+f AS (SELECT d.k, MIN(d.request_id) AS first_id FROM d JOIN s USING (k) GROUP BY d.k)
+SELECT d.request_id, CASE WHEN f.first_id = d.request_id THEN NULL ELSE 'Unknown user.' END AS error,
+       CASE WHEN f.first_id = d.request_id THEN s.account_id END AS account_id
+FROM d LEFT JOIN s USING (k) LEFT JOIN f USING (k)
+"""
+
+
 def login_audit(store: Store, auth_request: DataFrame) -> DataFrame:
     """Classify sign-in attempts against the stored accounts and attach the profile and roles."""
     logins = auth_request.where(F.col("kind") == LOGIN).withColumn("key", email_key(F.col("email")))

@@ -89,6 +89,36 @@ def catalog_line_errors(uploads: DataFrame, product: DataFrame) -> DataFrame:
                         _line_message(F.col("_reason"), F.col("line_no"), F.col("name")).alias("error"))
 
 
+CATALOG_LINES_SQL_PART = r"""
+WITH lines AS (
+  SELECT u.upload_id, CAST(r.i - 1 AS INTEGER) AS line_no, string_split(u.parts[r.i], ',') AS fields
+  FROM (SELECT upload_id, string_split(content, chr(10)) AS parts FROM catalog_upload WHERE content IS NOT NULL) u,
+       range(1, len(u.parts) + 1) r(i)),
+shaped AS (
+  SELECT *, CASE WHEN len(fields) = 3 THEN fields[2] END AS name,
+         CASE WHEN len(fields) = 3 THEN regexp_replace(fields[3], '^\s+|\s+$', '', 'g') END AS price_text
+  FROM lines),
+checked AS (
+  SELECT *, lower(name) AS key,
+         CASE WHEN len(fields) <> 3 THEN 'count'
+              WHEN NOT regexp_full_match(price_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   OR NOT isfinite(TRY_CAST(price_text AS DOUBLE)) OR TRY_CAST(price_text AS DOUBLE) <= 0 THEN 'price'
+         END AS shape
+  FROM shaped)
+"""
+
+CATALOG_LINE_ERRORS_SQL = CATALOG_LINES_SQL_PART + r"""
+SELECT c.upload_id, c.line_no,
+       CASE WHEN c.shape = 'count' THEN 'Incorrect number of values on line ' || c.line_no || '.'
+            WHEN c.shape = 'price' THEN 'Incorrect price on line ' || c.line_no || '.'
+            WHEN c.key IN (SELECT lower(name) FROM product)
+              OR EXISTS (SELECT 1 FROM checked e WHERE e.upload_id = c.upload_id AND e.line_no < c.line_no
+                         AND e.shape IS NULL AND e.key = c.key)
+            THEN 'Product ' || c.name || ' already exists.' END AS error
+FROM checked c
+"""
+
+
 def repeated_catalog_names(uploads: DataFrame, product: DataFrame) -> DataFrame:
     """Three-field lines whose name (ignoring case) is stored or used by an earlier line of any file."""
     lines = catalog_lines(uploads).where(F.size("fields") == 3) \
@@ -103,6 +133,16 @@ def repeated_catalog_names(uploads: DataFrame, product: DataFrame) -> DataFrame:
                     F.when(F.col("_stored").isNull(), F.col("_first.upload_id")).alias("first_upload_id")))
 
 
+REPEATED_CATALOG_NAMES_SQL = CATALOG_LINES_SQL_PART + r"""
+, firsts AS (SELECT key, arg_min(upload_id, (upload_id, line_no)) AS fu, min((upload_id, line_no)) AS fl
+             FROM checked WHERE len(fields) = 3 GROUP BY key)
+SELECT c.upload_id, c.line_no, c.name,
+       (c.key IN (SELECT lower(name) FROM product)) OR (c.upload_id, c.line_no) > f.fl AS is_repeat,
+       CASE WHEN c.key IN (SELECT lower(name) FROM product) THEN NULL ELSE f.fu END AS first_upload_id
+FROM checked c JOIN firsts f ON f.key = c.key WHERE len(c.fields) = 3
+"""
+
+
 def _accept_in_order(names: DataFrame) -> DataFrame:
     """Greedy acceptance by upload order among files whose names may collide.
 

@@ -223,3 +223,33 @@ l AS (SELECT seq, kind, ts, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PR
 SELECT seq, kind, ts, lead_ts, CAST(floor((epoch_us(lead_ts) - epoch_us(ts)) / 1000000) AS BIGINT) AS lag_seconds
 FROM l WHERE ts < lead_ts
 """
+
+
+def _constraint_check_sql() -> str:
+    """Reference SQL for the constraint check, spelled out from the declared schema."""
+    parts = []
+    for name, declared in S.STORE_TABLES.items():
+        key = declared.fields[0].name
+        for f in declared.fields:
+            if not f.nullable:
+                parts.append(f"SELECT '{name}', 'not_null', '{f.name}', {key} FROM {name} WHERE {f.name} IS NULL")
+            if isinstance(f.dataType, T.StringType):
+                parts.append(f"SELECT '{name}', 'too_long', '{f.name}', {key} FROM {name} "
+                             f"WHERE length({f.name}) > {S.MAX_STRING_LENGTH}")
+        parts.append(f"SELECT '{name}', 'duplicate_key', '{key}', {key} FROM {name} WHERE {key} IS NOT NULL "
+                     f"GROUP BY {key} HAVING COUNT(*) > 1")
+    for name, column in UNIQUE_IGNORING_CASE:
+        key = S.STORE_TABLES[name].fields[0].name
+        parts.append(f"SELECT '{name}', 'unique', '{column}', {key} FROM {name} WHERE lower({column}) IN "
+                     f"(SELECT lower({column}) FROM {name} GROUP BY 1 HAVING COUNT(*) > 1)")
+    for table, column, ref, ref_col in FOREIGN_KEYS:
+        key = S.STORE_TABLES[table].fields[0].name
+        parts.append(f"SELECT '{table}', 'foreign_key', '{column}', {key} FROM {table} WHERE {column} IS NOT NULL "
+                     f"AND {column} NOT IN (SELECT {ref_col} FROM {ref} WHERE {ref_col} IS NOT NULL)")
+    parts.append("SELECT 'account_role', 'foreign_key', 'role_id', id FROM account_role WHERE role_id NOT BETWEEN 1 AND 3")
+    body = "\nUNION ALL ".join(parts)
+    return ("SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, CAST(col3 AS BIGINT) AS id FROM (\n"
+            + body + "\n) AS v(col0, col1, col2, col3)")
+
+
+STORE_CONSTRAINT_CHECK_SQL = _constraint_check_sql()

@@ -44,3 +44,10 @@ def test_registration_and_deletion_match_model(spark, scale, medium, odd):
     want = auth_model.replay(req, acc, kinds=("login",))
     got = {r.request_id: (r.error, None) for r in accounts.login_audit(store, log).collect()}
     assert got == {k: (v[0], None) for k, v in want.items()}
+
+
+def test_account_deletion_matches_sql(spark, medium):
+    from shopflow.plans import accounts as jobs
+    from tests.helpers import assert_same_rows, duckdb_frame
+    assert_same_rows(jobs.account_deletion(spark, medium).toPandas(), duckdb_frame(medium, accounts.ACCOUNT_DELETION_SQL),
+                     ["request_id"])

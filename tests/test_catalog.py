@@ -78,3 +78,12 @@ def test_small_feed_rules(spark):
     got = {r.upload_id: (r.error, r.products_added) for r in decisions.collect()}
     assert got == {u: (e, n) for u, _, e, n in files}
     assert [r.name for r in fresh.orderBy("id").collect()] == ["Herbal"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_checks_match_sql(spark, scale, medium, odd):
+    from tests.helpers import assert_same_rows, duckdb_frame
+    folder = medium if scale == "sf0.01" else odd
+    for job, sql in [(jobs.catalog_line_errors, catalog.CATALOG_LINE_ERRORS_SQL),
+                     (jobs.repeated_catalog_names, catalog.REPEATED_CATALOG_NAMES_SQL)]:
+        assert_same_rows(job(spark, folder).toPandas(), duckdb_frame(folder, sql), ["upload_id", "line_no"])
