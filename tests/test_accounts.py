@@ -51,3 +51,34 @@ def test_account_deletion_matches_sql(spark, medium):
     from tests.helpers import assert_same_rows, duckdb_frame
     assert_same_rows(jobs.account_deletion(spark, medium).toPandas(), duckdb_frame(medium, accounts.ACCOUNT_DELETION_SQL),
                      ["request_id"])
+
+
+def test_registration_errors_match_model(spark, medium):
+    req, acc = _load(medium)
+    stored = {e.lower() for _, e, _ in acc}
+    want, first_ok = {}, {}
+    for r in req:
+        if not r["kind"].startswith("register"):
+            continue
+        err = auth_model.reg_form(r) or ("Email already exists." if r["email"].lower() in stored else None)
+        repeat = False
+        if err is None:
+            k = r["email"].lower()
+            repeat = k in first_ok
+            first_ok.setdefault(k, r["request_id"])
+        want[r["request_id"]] = (err, repeat)
+    got = {r.request_id: (r.error, r.is_repeat) for r in
+           accounts.registration_errors(read_store(spark, medium), read_table(spark, medium, "auth_request")).collect()}
+    assert got == want
+
+
+def test_login_profiles(spark, medium):
+    req, acc = _load(medium)
+    got = {r.request_id: r for r in accounts.login_audit(read_store(spark, medium),
+                                                         read_table(spark, medium, "auth_request")).collect()}
+    by_key = {e.lower(): (i, e, c) for i, e, c in acc}
+    ok = [g for g in got.values() if g.error is None]
+    assert ok
+    for g in ok:
+        assert g.email == by_key[g.email.lower()][1] and g.roles and g.forename is not None
+    assert all(g.roles is None and g.email is None for g in got.values() if g.error is not None)

@@ -51,3 +51,34 @@ def test_single_kind_verdicts(spark, kind, medium):
     got = {r.seq: (r.order_id, r.verdict) for r in result.verdicts.collect()}
     bad = [(s, got.get(s), w) for s, w in want.items() if got.get(s) != w]
     assert not bad and len(got) == len(want), bad[:10]
+
+
+def test_event_checks_match_model(spark, medium):
+    import json as _json
+
+    from shopflow.plans import lifecycle as jobs
+    from tests.lifecycle_model import norm_wallet
+    from tests.order_model import positive_int
+    events, orders, _, _, _ = _load(medium)
+    want = {}
+    for e in events:
+        if e["seq"] in want:
+            continue
+        try:
+            doc = _json.loads(e["body"]) if e["body"] is not None else None
+        except ValueError:
+            doc = None
+        obj = isinstance(doc, dict)
+        missing = not obj or "id" not in doc or doc["id"] == ""
+        oid = positive_int(doc["id"]) if obj and "id" in doc else None
+        pickup = e["kind"] == "pickup"
+        addr = doc.get("address") if obj else None
+        a_missing = pickup and (not obj or "address" not in doc or addr == "")
+        a_invalid = pickup and not a_missing and norm_wallet(addr) is None
+        wallet = norm_wallet(addr) if pickup else norm_wallet(e["wallet"])
+        want[e["seq"]] = (e["kind"], oid, missing, not missing and oid is None,
+                          oid is not None and oid not in orders, None if pickup else e["auth_error"],
+                          a_missing, a_invalid, wallet)
+    got = {r.seq: (r.kind, r.order_id, r.id_missing, r.id_invalid, r.id_unknown, r.keys_error,
+                   r.address_missing, r.address_invalid, r.wallet) for r in jobs.event_checks(spark, medium).collect()}
+    assert got == want
