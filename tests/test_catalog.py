@@ -87,3 +87,19 @@ def test_line_checks_match_sql(spark, scale, medium, odd):
     for job, sql in [(jobs.catalog_line_errors, catalog.CATALOG_LINE_ERRORS_SQL),
                      (jobs.repeated_catalog_names, catalog.REPEATED_CATALOG_NAMES_SQL)]:
         assert_same_rows(job(spark, folder).toPandas(), duckdb_frame(folder, sql), ["upload_id", "line_no"])
+
+
+def test_upload_summary_matches_model(spark, medium):
+    import re
+    from collections import Counter
+    (decisions, _, _, _), _, _ = _model(medium)
+    uploads = pq.read_table(f"{medium}/catalog_upload.parquet").to_pandas()
+    day = {int(u): str(ts.tz_convert("UTC").date()) for u, ts in zip(uploads.upload_id, uploads.ts)}
+    want_n, want_p = Counter(), Counter()
+    for u, (err, added) in decisions.items():
+        outcome = "loaded" if err is None else re.sub(r"Product .* already exists\.", "Product already exists.",
+                                                      re.sub(r" on line \d+\.", " on line.", err))
+        want_n[(day[u], outcome)] += 1
+        want_p[(day[u], outcome)] += added
+    got = {(str(r.day), r.outcome): (r.uploads, r.products_added) for r in jobs.catalog_upload_summary(spark, medium).collect()}
+    assert got == {k: (want_n[k], want_p[k]) for k in want_n}

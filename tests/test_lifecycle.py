@@ -82,3 +82,17 @@ def test_event_checks_match_model(spark, medium):
     got = {r.seq: (r.kind, r.order_id, r.id_missing, r.id_invalid, r.id_unknown, r.keys_error,
                    r.address_missing, r.address_invalid, r.wallet) for r in jobs.event_checks(spark, medium).collect()}
     assert got == want
+
+
+def test_verdict_summary_counts(spark, medium):
+    from collections import Counter
+
+    from shopflow.plans import lifecycle as jobs
+    events, orders, escrows, customers, couriers = _load(medium)
+    want, _, _ = lifecycle_model.replay(events, orders, escrows, customers, couriers)
+    first = {}
+    for e in events:
+        first.setdefault(e["seq"], e)
+    counts = Counter((str(first[s]["ts"].tz_convert("UTC").date()), first[s]["kind"], v) for s, (_, v) in want.items())
+    got = {(str(r.day), r.kind, r.verdict): r.events for r in jobs.event_verdict_summary(spark, medium).collect()}
+    assert got == dict(counts)
