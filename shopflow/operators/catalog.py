@@ -244,8 +244,8 @@ def load_catalog(store: Store, uploads: DataFrame) -> tuple[Store, DataFrame, Da
     """
     outcome = judge_uploads(store, uploads)
     accepted = cut(outcome.accepted_lines)
-    products = number_rows(accepted, [F.col("upload_id"), F.col("line_no")], "product_id",
-                           max_id(store.product) + 1)
+    products = cut(number_rows(accepted, [F.col("upload_id"), F.col("line_no")], "product_id",
+                               max_id(store.product) + 1))
     fresh = cut(new_categories_from(store, accepted))
     stored_pick = store.category.groupBy(F.lower("name").alias("category_key")) \
         .agg(F.min("id").alias("category_id"))

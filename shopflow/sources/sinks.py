@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -30,8 +32,14 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str) -> str:
     without its marker; a retried write overwrites its own folder.
     """
     spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    # the tables are independent Spark jobs, submitted together so they share the cluster
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables.items()))
     spark.createDataFrame([(len(tables),)], "tables INT").coalesce(1) \
         .write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
     return folder
