@@ -74,6 +74,7 @@ def registration_errors(store: Store, auth_request: DataFrame) -> DataFrame:
 class AuthOutcome:
     decisions: DataFrame   # request_id, kind, error, account_id
     store: Store
+    added: dict | None = None  # rows appended per table, when the job only appends
 
 
 def _new_accounts(store: Store, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,7 +101,8 @@ def register_accounts(store: Store, auth_request: DataFrame) -> AuthOutcome:
     decisions = judged.join(accepted.select("request_id", "account_id"), "request_id", "left") \
         .select("request_id", "kind", "error", "account_id")
     return AuthOutcome(decisions, store.with_tables(account=store.account.unionByName(accounts),
-                                                    account_role=store.account_role.unionByName(links)))
+                                                    account_role=store.account_role.unionByName(links)),
+                       {"account": accounts, "account_role": links})
 
 
 def delete_accounts(store: Store, auth_request: DataFrame) -> AuthOutcome:

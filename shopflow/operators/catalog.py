@@ -237,11 +237,8 @@ def new_categories_from(store: Store, accepted_lines: DataFrame) -> DataFrame:
             .select("id", "name", "category_key"))
 
 
-def load_catalog(store: Store, uploads: DataFrame) -> tuple[Store, DataFrame, DataFrame]:
-    """Load every accepted file: new products, new categories and links.
-
-    Returns the new store, the per-upload decisions and the new categories.
-    """
+def load_catalog_rows(store: Store, uploads: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The rows that loading the accepted files adds, per table, with the decisions and new categories."""
     outcome = judge_uploads(store, uploads)
     accepted = cut(outcome.accepted_lines)
     products = cut(number_rows(accepted, [F.col("upload_id"), F.col("line_no")], "product_id",
@@ -254,12 +251,20 @@ def load_catalog(store: Store, uploads: DataFrame) -> tuple[Store, DataFrame, Da
         .join(products.select("upload_id", "line_no", "product_id"), ["upload_id", "line_no"])
     links = number_rows(uses, [F.col("upload_id"), F.col("line_no"), F.col("pos")], "id",
                         max_id(store.product_category) + 1)
-    new_store = store.with_tables(
-        product=store.product.unionByName(products.select(F.col("product_id").alias("id"), "name", "price")),
-        category=store.category.unionByName(fresh.select("id", "name")),
-        product_category=store.product_category.unionByName(links.select("id", "product_id", "category_id")),
-    )
-    return new_store, outcome.decisions, fresh.select("id", "name")
+    added = {"product": products.select(F.col("product_id").alias("id"), "name", "price"),
+             "category": fresh.select("id", "name"),
+             "product_category": links.select("id", "product_id", "category_id")}
+    return added, outcome.decisions, fresh.select("id", "name")
+
+
+def load_catalog(store: Store, uploads: DataFrame) -> tuple[Store, DataFrame, DataFrame]:
+    """Load every accepted file: new products, new categories and links.
+
+    Returns the new store, the per-upload decisions and the new categories.
+    """
+    added, decisions, fresh = load_catalog_rows(store, uploads)
+    new_store = store.with_tables(**{t: getattr(store, t).unionByName(df) for t, df in added.items()})
+    return new_store, decisions, fresh
 
 
 def catalog_upload_summary(uploads: DataFrame, reasons: DataFrame) -> DataFrame:
