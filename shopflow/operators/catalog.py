@@ -147,10 +147,18 @@ def _accept_in_order(names: DataFrame) -> DataFrame:
     """Greedy acceptance by upload order among files whose names may collide.
 
     ``names`` holds distinct (upload_id, key) of the otherwise valid files.
-    Returns the accepted upload ids.
+    Files sharing no name with another valid file are accepted at once; the
+    rounds only run over the files that do.  Returns the accepted upload ids.
     """
     names = cut(names)
-    undecided = cut(names.select("upload_id").distinct())
+    shared = names.groupBy("key").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+    contested = names.join(shared.select("key"), "key", "left_semi").select("upload_id").distinct()
+    free = names.select("upload_id").distinct().join(contested, "upload_id", "left_anti")
+    contested = cut(contested)
+    if contested.isEmpty():
+        return free
+    names = names.join(contested, "upload_id", "left_semi")
+    undecided = contested
     accepted = names.select("upload_id").limit(0)
     while True:
         live = names.join(undecided.unionByName(accepted), "upload_id", "left_semi")
@@ -166,7 +174,7 @@ def _accept_in_order(names: DataFrame) -> DataFrame:
         undecided = cut(undecided.join(accepted, "upload_id", "left_anti")
                         .join(blocked, "upload_id", "left_anti"))
         if undecided.isEmpty():
-            return accepted
+            return free.unionByName(accepted)
 
 
 @dataclass(frozen=True)

@@ -103,3 +103,16 @@ def test_upload_summary_matches_model(spark, medium):
         want_p[(day[u], outcome)] += added
     got = {(str(r.day), r.outcome): (r.uploads, r.products_added) for r in jobs.catalog_upload_summary(spark, medium).collect()}
     assert got == {k: (want_n[k], want_p[k]) for k in want_n}
+
+
+def test_chained_name_conflicts_resolve_in_upload_order(spark):
+    # made-up files: 1 and 2 share "b", 2 and 3 share "c", 3 and 4 share "d"
+    from tests.fixtures import small_store
+    store = small_store(spark)
+    files = [(1, "T,a,1\nT,b,1"), (2, "T,b,1\nT,c,1"), (3, "T,c,1\nT,d,1"), (4, "T,d,1\nT,e,1"), (5, "T,f,1")]
+    uploads = spark.createDataFrame([(u, "owner@shop.example", c) for u, c in files],
+                                    "upload_id BIGINT, email STRING, content STRING")
+    _, decisions, _ = catalog.load_catalog(store, uploads)
+    got = {r.upload_id: r.error for r in decisions.collect()}
+    # 1 loads, so 2 is rejected, so 3 loads, so 4 is rejected; 5 shares nothing
+    assert got == {1: None, 2: "Product b already exists.", 3: None, 4: "Product d already exists.", 5: None}
