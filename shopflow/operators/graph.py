@@ -46,7 +46,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     while True:
         nxt = cut(_star_round(_star_round(current, large=True), large=False))
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        diff = (nxt.withColumn("_new", F.lit(True))
+                .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        unchanged = diff.isEmpty()
         current = nxt
         if unchanged:
             break
@@ -63,7 +66,7 @@ def identity_edges(store: Store, order_event: DataFrame) -> tuple[DataFrame, Dat
     from_orders = orders.join(escrow, "order_id", "left").select("email", "wallet")
     from_events = parse_events(order_event).select(email_key(F.col("email")).alias("email"),
                                                    F.col("acting_wallet").alias("wallet"))
-    pairs = from_orders.unionByName(from_events)
+    pairs = cut(from_orders.unionByName(from_events).distinct())
     nodes = (pairs.where(F.col("email").isNotNull()).select(F.col("email").alias("node"), F.lit("email").alias("node_type"))
              .unionByName(pairs.where(F.col("wallet").isNotNull())
                           .select(F.col("wallet").alias("node"), F.lit("wallet").alias("node_type")))
