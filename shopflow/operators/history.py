@@ -65,8 +65,17 @@ FROM product p
 """
 
 
-def order_history(store: Store) -> DataFrame:
-    """Every order with its products (sorted by id), their categories and first-line quantity."""
+def order_history(store: Store, email: str | None = None) -> DataFrame:
+    """Every order with its products (sorted by id), their categories and first-line quantity.
+
+    With ``email`` only that customer's orders (e-mail ignoring case) are built;
+    the filter reaches the order scan and, through the join, the order lines.
+    """
+    if email is not None:
+        mine = store.shop_order.where(email_key(F.col("email")) == email.lower())
+        store = store.with_tables(shop_order=mine,
+                                  order_line=store.order_line.join(mine.select(F.col("id").alias("order_id")),
+                                                                   "order_id", "left_semi"))
     firsts = first_order_lines(store).select("order_id", "product_id", "quantity")
     products = store.product.select(F.col("id").alias("product_id"), "name", "price") \
         .join(product_categories(store), "product_id")

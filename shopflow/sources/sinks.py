@@ -52,3 +52,8 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return spark.read.schema("tables INT").json(f"{folder}/{COMMIT_MARKER}").count() > 0
     except AnalysisException:
         return False
+
+
+def write_store(store, folder: str) -> str:
+    """Write all eight store tables as one committed snapshot."""
+    return write_snapshot(store.tables(), folder)

@@ -51,3 +51,14 @@ def test_order_history_json_documents(spark, small):
         want[email.lower()].append({"products": products, "price": price, "status": status, "timestamp": ts})
     got = {r.email_key: json.loads(r.doc) for r in jobs.order_history_json(spark, small).collect()}
     assert got == {k: {"orders": v} for k, v in want.items()}
+
+
+def test_history_for_one_customer(spark, small):
+    from shopflow.operators import history
+    from shopflow.sources.store import read_store
+    store = read_store(spark, small)
+    everyone = history.order_history(store)
+    email = everyone.first().email
+    mine = history.order_history(store, email.upper())
+    want = everyone.where(everyone.email == email)
+    assert sorted(map(str, mine.collect())) == sorted(map(str, want.collect()))

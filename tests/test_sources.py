@@ -58,3 +58,15 @@ def test_catalog_files_keep_lines_exact(spark):
     got = read_catalog_files(spark, folder, "owner@shop.example").orderBy("upload_id").collect()
     assert [r.content for r in got] == [texts[k] for k in sorted(texts)]
     assert [r.upload_id for r in got] == [1, 2, 3]
+
+
+def test_write_store_round_trip(spark, small):
+    from shopflow.sources.sinks import write_store
+    store = read_store(spark, small)
+    folder = tempfile.mkdtemp(prefix="store-") + "/snap"
+    write_store(store, folder)
+    assert is_committed(spark, folder)
+    again = read_store(spark, folder)
+    for name in S.STORE_TABLES:
+        a, b = getattr(store, name), getattr(again, name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
