@@ -20,9 +20,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shopflow", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+    """Create (or reuse) a session with the library's defaults.
+
+    With ``master=None`` the master comes from ``spark-submit`` (or the Spark
+    defaults), falling back to all local cores.
+    """
+    if master is None:
+        from pyspark import SparkConf
+        master = SparkConf().get("spark.master", "local[*]")
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
