@@ -159,7 +159,7 @@ def _accept_in_order(names: DataFrame) -> DataFrame:
         return free
     names = names.join(contested, "upload_id", "left_semi")
     undecided = contested
-    accepted = names.select("upload_id").limit(0)
+    accepted = names.sparkSession.createDataFrame([], "upload_id BIGINT")
     while True:
         live = names.join(undecided.unionByName(accepted), "upload_id", "left_semi")
         first = live.groupBy("key").agg(F.min("upload_id").alias("_first"))
