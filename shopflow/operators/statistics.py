@@ -166,7 +166,7 @@ FROM allrows
 """
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 32) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 1024) -> DataFrame:
     """Rows ranked 1..k within each ``group`` value by ``order`` (a total order).
 
     Ranking in two stages keeps a very large group out of a single task: each
