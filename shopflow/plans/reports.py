@@ -27,8 +27,10 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_history_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's history as one JSON document, written one document per line."""
-    return report_as_jsonl(spark, history.order_history_json(read_store(spark, folder)), "order_history_json")
+    """Each customer's history as one JSON document; the documents are written one per line."""
+    docs = persist_table(spark, history.order_history_json(read_store(spark, folder)), "order_history_json")
+    docs.select("doc").write.mode("overwrite").text(new_work_dir(spark, "order_history_documents"))
+    return docs
 
 
 def courier_backlog(spark: SparkSession, folder: str) -> DataFrame:

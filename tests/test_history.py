@@ -1,4 +1,5 @@
 import json
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -62,3 +63,14 @@ def test_history_for_one_customer(spark, small):
     mine = history.order_history(store, email.upper())
     want = everyone.where(everyone.email == email)
     assert sorted(map(str, mine.collect())) == sorted(map(str, want.collect()))
+
+
+def test_history_documents_are_json_lines(spark, small):
+    import glob
+
+    from shopflow.session import checkpoint_root
+    jobs.order_history_json(spark, small).count()
+    root = checkpoint_root(spark).replace("file:", "")
+    folders = sorted(glob.glob(f"{root}/runs/order_history_documents-*"), key=os.path.getmtime)
+    lines = [ln for f in glob.glob(f"{folders[-1]}/part-*") for ln in open(f, encoding="utf-8")]
+    assert lines and all("orders" in json.loads(ln) for ln in lines)
