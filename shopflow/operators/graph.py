@@ -98,8 +98,8 @@ def _rank_step(rank: DataFrame, by_product: DataFrame, by_order: DataFrame, damp
                                                     - F.col("deg") * F.col("x"))).alias("r")))
 
 
-def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-                    max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
+def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+                    max_rounds: int = 300, rounds_per_check: int = 4) -> DataFrame:
     """PageRank of products in the co-purchase graph, iterated to a fixed point.
 
     With uniform teleport and dangling products jumping uniformly, the rank is
