@@ -45,10 +45,15 @@ def product_recommendations(store: Store, top: int = 10) -> DataFrame:
                     .alias("score")))
 
 
+def monday(date) -> "F.Column":
+    """The Monday starting a date's ISO week (pure date arithmetic, no time zone involved)."""
+    return F.date_sub(date, F.pmod(F.dayofweek(date) + 5, F.lit(7)))
+
+
 def weekly_units(store: Store) -> DataFrame:
     """(product_id, week_start, units): ordered units per product and ISO week (Monday start)."""
     orders = store.shop_order.select(F.col("id").alias("order_id"),
-                                     F.date_trunc("week", "date_created").cast("date").alias("week_start"))
+                                     monday(F.col("date_created")).alias("week_start"))
     return (store.order_line.join(orders, "order_id")
             .groupBy("product_id", "week_start")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units")))
