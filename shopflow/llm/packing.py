@@ -16,6 +16,7 @@ result.
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from array import array
@@ -26,7 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.bpe_count import CROWDED, share_file
+from shopflow.llm.bpe_count import WORDS, byte_symbols, share_file
 from shopflow.operators.lineage import cut
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
@@ -35,29 +36,34 @@ _encoders: dict[str, TokenEncoder] = {}
 
 
 class TokenEncoder:
-    """Token ids of whole texts as little-endian 32-bit numbers.
+    """Token ids of whole texts as little-endian 32-bit numbers, for a ``tokenizers`` JSON file.
 
-    Cutting a text before a blank that follows a visible character changes no
-    token, so each stretch between blanks is encoded once and remembered.
+    Byte-level vocabularies whose ids follow the order of their merges, with the
+    usual word pattern, have the same ids in ``tiktoken``, which encodes several
+    times faster.  Any other file is left to ``tokenizers``.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.remember = Tokenizer.from_file(path), remember
-        self.stretches: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.stretches) > self.remember:
-            self.stretches.clear()
-        known, cuts = self.stretches, [[t] if CROWDED.search(t) else t.split(" ") for t in texts]
-        new = [x for x in set().union(*(c[1:] for c in cuts)) if x not in known]
-        known.update(zip(new, self._encode([" " + x for x in new])))
-        return [first + b"".join(map(known.__getitem__, c[1:]))
-                for first, c in zip(self._encode([c[0] for c in cuts]), cuts)]
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        vocab, merges = spec["model"]["vocab"], spec["model"].get("merges", [])
+        made = [vocab.get("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in merges]
+        splitter = spec.get("pre_tokenizer") or {}
+        plain = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                 and not splitter.get("add_prefix_space") and not spec.get("normalizer"))
+        if plain and made and None not in made and made == sorted(set(made)):
+            import tiktoken
+
+            of_symbol = {c: b for b, c in enumerate(byte_symbols())}
+            special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+            ranks = {bytes(map(of_symbol.__getitem__, k)): v for k, v in vocab.items() if k not in special}
+            encoding = tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
+            self.encode = lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
+        else:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(path)
+            self.encode = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def cut_pieces(ids: bytes, size: int, keep_ids: bool) -> list[tuple]:
@@ -79,8 +85,8 @@ def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int,
         if name not in _encoders:
             _encoders[name] = TokenEncoder(SparkFiles.get(name))
         end = array("I", [end_token]).tobytes()
-        encoded = _encoders[name].encode(texts.fillna("").tolist())
-        return pd.Series([cut_pieces(ids + end, size, keep_ids) for ids in encoded], dtype=object)
+        encode = _encoders[name].encode
+        return texts.fillna("").map(lambda t: cut_pieces(encode(t) + end, size, keep_ids))
 
     return pieces(text)
 
