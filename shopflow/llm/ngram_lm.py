@@ -18,36 +18,34 @@ rows are scored and counted once each.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.lineage import cut
 
 LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-PAIRS = "n_words long, pairs array<struct<pair:long,n:int>>"
+PAIRS = "n_words long, pairs array<long>, counts array<long>"
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOW).split()
 
 
-def word_totals(text: Column) -> Column:
-    """Each text's distinct words with their counts."""
-
-    @F.pandas_udf("array<struct<word:binary,n:int>>")
-    def totals(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list(Counter(_words(t)).items()))
-
-    return totals(text)
+def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        totals: Counter[bytes] = Counter()
+        for text in frame["text"]:
+            totals.update(_words(text))
+        yield pd.DataFrame({"word": list(totals), "n": list(totals.values())})
 
 
 def frequent_words(docs: DataFrame, vocabulary: int) -> DataFrame:
     """(word, n) of the most frequent words over all texts; equal counts go by the word."""
-    counted = docs.select(F.explode_outer(word_totals(F.col("text"))).alias("w")).where(F.col("w.word").isNotNull()) \
-        .groupBy("w.word").agg(F.sum("w.n").alias("n"))
+    counted = docs.select("text").mapInPandas(_word_totals, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counted.orderBy(F.desc("n"), "word").limit(vocabulary)
 
 
@@ -61,8 +59,8 @@ def word_pairs(ids: dict[bytes, int]):
             words = _words(text)
             found = np.fromiter((ids.get(w, 0) for w in words), np.int64, len(words))
             codes, counts = np.unique(found[:-1] << 32 | found[1:], return_counts=True)
-            rows.append((len(words), list(zip(codes.tolist(), counts.tolist()))))
-        return pd.DataFrame(rows, columns=["n_words", "pairs"])
+            rows.append((len(words), codes, counts))
+        return pd.DataFrame(rows, columns=["n_words", "pairs", "counts"])
 
     return pairs
 
@@ -81,21 +79,20 @@ def score_texts(docs: DataFrame, vocabulary: int = 65_535, discount: float = 0.4
     ids = {bytes(r["word"]): i for i, r in enumerate(words, 1)}
     texts = cut(docs.select("doc_id", word_pairs(ids)("text").alias("t"))
                 .select(F.monotonically_increasing_id().alias("row"), "doc_id", "t.*"))
-    pairs = texts.select("row", F.explode("pairs").alias("p")).select("row", "p.pair", "p.n")
+    pairs = texts.select("row", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select(
+        "row", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
     known = pairs.groupBy("pair").agg(F.sum("n").alias("total")).where(F.col("total") > 1)
     # by id, so at most vocabulary + 1 rows: how often a word follows and precedes another
-    of_id = texts.select(F.explode("pairs").alias("p")).select(
-        F.explode(F.array(F.struct(F.shiftright("p.pair", 32).alias("id"), F.col("p.n").alias("before"), F.lit(0).alias("after")),
-                          F.struct(F.col("p.pair").bitwiseAND(0xFFFFFFFF).alias("id"), F.lit(0).alias("before"),
-                                   F.col("p.n").alias("after")))).alias("x")) \
-        .groupBy("x.id").agg(F.sum("x.before").alias("before"), F.sum("x.after").alias("after"))
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    of_id = (pairs.groupBy(first.alias("id")).agg(F.sum("n").alias("before"), F.lit(0).alias("after"))
+             .unionByName(pairs.groupBy(second.alias("id")).agg(F.lit(0).alias("before"), F.sum("n").alias("after")))
+             .groupBy("id").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
     of_id = spark.createDataFrame(of_id.toPandas(), "id long, before long, after long")
     all_pairs = of_id.agg(F.sum("before")).first()[0] or 1
     joined = (pairs.join(known, "pair", "left")
-              .join(F.broadcast(of_id.select(F.col("id").alias("a"), "before")), F.shiftright("pair", 32) == F.col("a"))
-              .join(F.broadcast(of_id.select(F.col("id").alias("b"), "after")),
-                    F.col("pair").bitwiseAND(0xFFFFFFFF) == F.col("b")))
-    others = F.coalesce("total", F.col("n").cast("long")) - F.col("n")
+              .join(F.broadcast(of_id.select(F.col("id").alias("a"), "before")), first == F.col("a"))
+              .join(F.broadcast(of_id.select(F.col("id").alias("b"), "after")), second == F.col("b")))
+    others = F.coalesce("total", "n") - F.col("n")
     score = F.when(others > 0, F.log(others / F.greatest(F.col("before") - F.col("n"), others))).otherwise(
         F.log(F.lit(discount) * F.greatest(F.col("after") - F.col("n"), F.lit(1)) / F.lit(all_pairs)))
     sums = joined.groupBy("row").agg(F.sum(score * F.col("n")).alias("log_sum"))
