@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.lineage import cut
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -15,8 +17,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int | Colu
     total for a reproducible numbering), each partition numbers its own rows,
     and a small table of per-partition counts (one row per partition, so its
     size is bounded by the partition count) gives each partition its offset.
+    The tagged rows are stored first: counts and rows must come from the same
+    partitions, which a second run of the sort would not guarantee.
     """
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
                    .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
