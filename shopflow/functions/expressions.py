@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A wallet address: optional '0x', then exactly forty hexadecimal digits.
-WALLET_PATTERN = r"^(0x)?[0-9a-fA-F]{40}$"
+WALLET_PATTERN = r"^(0x)?[0-9a-fA-F]{40}\z"
 
 # The e-mail shape accepted at registration and sign-in.  It is matched from the
 # first character only, so trailing text passes; \b is a Unicode word boundary.

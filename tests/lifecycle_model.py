@@ -7,7 +7,7 @@ import re
 
 from tests.order_model import positive_int
 
-WALLET = re.compile(r"^(0x)?[0-9a-fA-F]{40}$")
+WALLET = re.compile(r"^(0x)?[0-9a-fA-F]{40}\Z")
 
 
 def norm_wallet(w):

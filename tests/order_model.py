@@ -6,7 +6,7 @@ import json
 import math
 import re
 
-WALLET = re.compile(r"^(0x)?[0-9a-fA-F]{40}$")
+WALLET = re.compile(r"^(0x)?[0-9a-fA-F]{40}\Z")
 INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
 
 
