@@ -80,7 +80,7 @@ def store_constraint_check(store: Store) -> DataFrame:
     parts += [_duplicate_keys(n, df) for n, df in tables.items()]
     parts += [_unique_ignoring_case(n, c, tables[n]) for n, c in UNIQUE_IGNORING_CASE]
     parts += [_dangling(tables, *fk) for fk in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def escrow_status_mismatch(store: Store) -> DataFrame:
@@ -191,7 +191,7 @@ UNION ALL SELECT 'order_event', row_id, CAST(copies AS INTEGER), v = 1 FROM e
 
 def category_name_twins(category: DataFrame) -> DataFrame:
     """Category rows whose names match ignoring case and trailing spaces."""
-    keyed = category.withColumn("name_key", F.regexp_replace(F.lower("name"), " +$", ""))
+    keyed = category.withColumn("name_key", F.rtrim(F.lower("name")))
     return (keyed.groupBy("name_key")
             .agg(F.array_sort(F.collect_list(F.struct("id", "name"))).alias("_rows"))
             .where(F.size("_rows") >= 2)
@@ -201,7 +201,7 @@ def category_name_twins(category: DataFrame) -> DataFrame:
 
 
 CATEGORY_NAME_TWINS_SQL = """
-SELECT regexp_replace(lower(name), ' +$', '') AS name_key, list(id ORDER BY id) AS ids,
+SELECT rtrim(lower(name), ' ') AS name_key, list(id ORDER BY id) AS ids,
        list(name ORDER BY id) AS names, MIN(id) AS keep_id
 FROM category GROUP BY 1 HAVING COUNT(*) >= 2
 """
