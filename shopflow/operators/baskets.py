@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.operators.lineage import cut
+
 BLOCK = 64
 
 
@@ -60,22 +62,27 @@ GROUP BY 1, 2 HAVING COUNT(*) >= 3
 """
 
 
-def frequent_product_sets(order_line: DataFrame, min_share: float = 0.001, floor_orders: int = 3,
-                          max_size: int = 3) -> DataFrame:
-    """Sets of 1 to ``max_size`` products on at least max(3, ceil(share * baskets)) baskets.
+def frequent_product_sets(order_line: DataFrame, min_share: float = 0.001, floor_orders: int = 3) -> DataFrame:
+    """Sets of 1 to 3 products on at least max(3, ceil(share * baskets)) baskets.
 
-    Mined with Spark's parallel FP-growth; the support threshold is set just
-    below the exact count so the float conversion cannot drop a set.
+    A set can only be frequent when every smaller set in it is, so pairs are
+    formed from frequent products and triples from frequent pairs.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     basket = baskets(order_line)
-    carts = basket.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-    n = carts.count()
-    if n == 0:
-        return carts.sparkSession.createDataFrame([], "items ARRAY<BIGINT>, size INT, orders BIGINT, support DOUBLE")
+    n = order_line.select("order_id").distinct().count()
     min_orders = max(floor_orders, math.ceil(min_share * n))
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=1.0).fit(carts)
-    sets = model.freqItemsets.where((F.size("items") <= max_size) & (F.col("freq") >= min_orders))
-    return sets.select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
-                       F.col("freq").alias("orders"), (F.col("freq") / F.lit(n)).alias("support"))
+
+    def frequent(found: DataFrame, *names: str) -> DataFrame:
+        return found.groupBy(*names).agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+    singles = frequent(basket, "product_id")
+    kept_pairs = basket_pairs(basket.join(singles, "product_id", "left_semi"))
+    pairs = cut(frequent(kept_pairs, "product_a", "product_b"))
+    kept_pairs = kept_pairs.join(pairs, ["product_a", "product_b"], "left_semi")
+    third = kept_pairs.withColumnRenamed("product_b", "product_c")
+    triples = kept_pairs.join(third, ["order_id", "product_a"]).where(F.col("product_b") < F.col("product_c"))
+    closing = pairs.select(F.col("product_a").alias("product_b"), F.col("product_b").alias("product_c"))
+    triples = frequent(triples.join(closing, ["product_b", "product_c"], "left_semi"), "product_a", "product_b", "product_c")
+    sets = [df.select(F.array(*[c for c in df.columns if c != "orders"]).alias("items"), "orders") for df in (singles, pairs, triples)]
+    return (sets[0].unionByName(sets[1]).unionByName(sets[2])
+            .select("items", F.size("items").alias("size"), "orders", (F.col("orders") / F.lit(max(n, 1))).alias("support")))
