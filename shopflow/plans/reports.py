@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import approx, history, money, quality, reports, search, snapshot
 from shopflow.plans.common import persist_table, report_as_jsonl
@@ -47,6 +50,24 @@ def category_search(spark: SparkSession, folder: str, name: str | None = None,
     return search.search_categories(read_store(spark, folder), name, category)
 
 
+# One search per branch of the search rules: (number, name term, category term).
+TERM_SEARCHES = ((1, None, "tea"), (2, "CAFÉ", None), (3, "gr_en%tea", "coffee"))
+
+
+def product_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The product search run with each of the fixed terms."""
+    store = read_store(spark, folder)
+    return reduce(DataFrame.unionByName, [
+        search.search_products(store, name, category).select(F.lit(n).alias("search"), "*") for n, name, category in TERM_SEARCHES])
+
+
+def category_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The category search run with each of the fixed terms."""
+    store = read_store(spark, folder)
+    return reduce(DataFrame.unionByName, [
+        search.search_categories(store, name, category).select(F.lit(n).alias("search"), "*") for n, name, category in TERM_SEARCHES])
+
+
 def daily_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_order_summary(read_store(spark, folder))
 
