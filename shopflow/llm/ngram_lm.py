@@ -2,13 +2,16 @@
 
 Stupid backoff (Brants et al. 2007): a word scores count(previous, word) /
 count(previous) where the pair is known, else ``discount`` times the word's
-share of the corpus.  A text's own counts are taken out first, so a text that
-repeats itself does not vouch for itself.
+share of the corpus.  A text's own occurrences of a pair are taken out of the
+counts first, so a text that repeats itself does not vouch for itself.
 
-Pair counts are a table partitioned by pair; every text's distinct pairs are
-joined to it and summed per row.  Words outside the ``vocabulary`` most
-frequent ones share one entry, so single-word counts have a fixed size and are
-broadcast.
+All words and pairs of all texts are counted.  The texts are stored once as
+word codes: the ``common`` most frequent words have small numbers and a counts
+table small enough to broadcast, the others are negative hashes whose counts
+stay distributed.  Each text's distinct pairs meet their corpus total in the
+partition of that pair.  Pairs that stand in a large share of the texts would
+overload one partition, so their totals are summed beforehand; which pairs
+those are is guessed from a sample and has no effect on the scores.
 
 Words are runs of characters other than ASCII blanks with A-Z lower-cased.  A
 text without words (null or empty) has 0 words and a null score.  Repeated
@@ -22,13 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.lineage import cut
+from shopflow.session import new_work_dir
 
 LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-PAIRS = "n_words long, pairs array<long>, counts array<long>"
+RARE = -1 << 63
+SAMPLED_TEXTS = 4096
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -43,58 +48,135 @@ def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": list(totals), "n": list(totals.values())})
 
 
-def frequent_words(docs: DataFrame, vocabulary: int) -> DataFrame:
-    """(word, n) of the most frequent words over all texts; equal counts go by the word."""
-    counted = docs.select("text").mapInPandas(_word_totals, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "word").limit(vocabulary)
+def rare_code(word: bytes) -> int:
+    """The negative number of a word outside the common ones; equals ``xxhash64(word) | RARE`` in SQL."""
+    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
 
 
-def word_pairs(ids: dict[bytes, int]):
-    """Column function: number of words and the distinct pairs of neighbouring word ids of a text."""
-
-    @F.pandas_udf(PAIRS)
-    def pairs(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+def word_codes(text: Column, common: dict[bytes, int]) -> Column:
+    @F.pandas_udf("array<long>")
+    def codes(texts: pd.Series) -> pd.Series:
+        known = dict(common)
+        out = []
         for text in texts:
             words = _words(text)
-            found = np.fromiter((ids.get(w, 0) for w in words), np.int64, len(words))
-            codes, counts = np.unique(found[:-1] << 32 | found[1:], return_counts=True)
-            rows.append((len(words), codes, counts))
-        return pd.DataFrame(rows, columns=["n_words", "pairs", "counts"])
+            for w in words:
+                if w not in known:
+                    known[w] = rare_code(w)
+            out.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+        return pd.Series(out)
+
+    return codes(text)
+
+
+def common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring common words, as first << 32 | second, with their counts."""
+    first, second = words[:-1], words[1:]
+    both = (first >= 0) & (second >= 0)
+    return np.unique(first[both] << 32 | second[both], return_counts=True)
 
-    return pairs
 
+def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs with a word that is not common, as rows of two codes, with their counts."""
+    pairs = np.stack([words[:-1], words[1:]], axis=1)
+    pairs = pairs[(pairs < 0).any(axis=1)]
+    return np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64))
+
+
+def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in over a hundredth of the texts of a sample, sorted, with their totals over all texts.
+
+    A hundredth of the texts can share at most a hundred times the pairs of an average text.
+    """
 
-def score_texts(docs: DataFrame, vocabulary: int = 65_535, discount: float = 0.4) -> DataFrame:
+    @F.pandas_udf("array<long>")
+    def codes(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: common_pairs(w)[0])
+
+    sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
+    spread = sample.select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // 100)
+    pairs = np.sort(np.array([r["pair"] for r in spread.collect()], np.int64))
+
+    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            n = np.zeros(len(pairs), np.int64)
+            for words in frame["words"]:
+                found, counts = common_pairs(words)
+                _, here, there = np.intersect1d(found, pairs, assume_unique=True, return_indices=True)
+                n[there] += counts[here]
+            yield pd.DataFrame({"pair": pairs[n > 0], "n": n[n > 0]})
+
+    if not len(pairs):
+        return pairs, pairs
+    summed = texts.select("words").mapInPandas(totals, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    total = {r["pair"]: r["n"] for r in summed.collect()}
+    return pairs, np.array([total[p] for p in pairs.tolist()], np.int64)
+
+
+def with_others(pairs: DataFrame) -> DataFrame:
+    """(row, n, others, word): occurrences of each pair in other rows, and the word its score is relative to."""
+    total = F.sum("n").over(Window.partitionBy("first", "second"))
+    return pairs.withColumn("others", total - F.col("n")).select(
+        "row", "n", "others", F.when(F.col("others") > 0, F.col("first")).otherwise(F.col("second")).alias("word"))
+
+
+def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) -> DataFrame:
     """(doc_id, n_words, log_score) for each row of ``docs`` (doc_id, text).
 
     log_score is the mean natural logarithm of the scores of all words but the
     first; null for fewer than two words.
     """
-    words = frequent_words(docs, vocabulary).collect()
-    total = docs.count()
-    if not total:
-        return docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
     spark = docs.sparkSession
-    ids = {bytes(r["word"]): i for i, r in enumerate(words, 1)}
-    texts = cut(docs.select("doc_id", word_pairs(ids)("text").alias("t"))
-                .select(F.monotonically_increasing_id().alias("row"), "doc_id", "t.*"))
-    pairs = texts.select("row", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select(
-        "row", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
-    known = pairs.groupBy("pair").agg(F.sum("n").alias("total")).where(F.col("total") > 1)
-    # by id, so at most vocabulary + 1 rows: how often a word follows and precedes another
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
-    of_id = (pairs.groupBy(first.alias("id")).agg(F.sum("n").alias("before"), F.lit(0).alias("after"))
-             .unionByName(pairs.groupBy(second.alias("id")).agg(F.lit(0).alias("before"), F.sum("n").alias("after")))
-             .groupBy("id").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
-    of_id = spark.createDataFrame(of_id.toPandas(), "id long, before long, after long")
-    all_pairs = of_id.agg(F.sum("before")).first()[0] or 1
-    joined = (pairs.join(known, "pair", "left")
-              .join(F.broadcast(of_id.select(F.col("id").alias("a"), "before")), first == F.col("a"))
-              .join(F.broadcast(of_id.select(F.col("id").alias("b"), "after")), second == F.col("b")))
-    others = F.coalesce("total", "n") - F.col("n")
-    score = F.when(others > 0, F.log(others / F.greatest(F.col("before") - F.col("n"), others))).otherwise(
-        F.log(F.lit(discount) * F.greatest(F.col("after") - F.col("n"), F.lit(1)) / F.lit(all_pairs)))
-    sums = joined.groupBy("row").agg(F.sum(score * F.col("n")).alias("log_sum"))
-    return texts.select("row", "doc_id", "n_words").join(sums, "row", "left").select(
-        "doc_id", "n_words", (F.col("log_sum") / (F.col("n_words") - 1)).alias("log_score"))
+    out = new_work_dir(spark, "word-pairs")
+    (docs.select("text").mapInPandas(_word_totals, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+     .write.option("compression", "zstd").parquet(f"{out}/words"))
+    counted = spark.read.parquet(f"{out}/words")
+    all_words = counted.agg(F.sum("n")).first()[0] or 1
+    top = counted.orderBy(F.desc("n"), "word").limit(common).collect()
+    ids = {bytes(r["word"]): i for i, r in enumerate(top)}
+    top_counts = np.array([r["n"] for r in top], np.int64)
+    (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(F.col("text"), ids).alias("words"))
+     .write.option("compression", "zstd").parquet(f"{out}/texts"))
+    texts = spark.read.parquet(f"{out}/texts")
+    spread, spread_totals = widespread_pairs(texts)
+
+    @F.pandas_udf("log_sum double, pairs array<long>, counts array<long>")
+    def frequent(words: pd.Series) -> pd.DataFrame:
+        rows = []
+        for codes in words:
+            pairs, n = common_pairs(codes)
+            _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
+            others = spread_totals[there] - n[here]
+            here, there, others = here[others > 0], there[others > 0], others[others > 0]
+            before = top_counts[spread[there] >> 32] - n[here]
+            rows.append((float(n[here] @ np.log(others / before)), np.delete(pairs, here), np.delete(n, here)))
+        return pd.DataFrame(rows, columns=["log_sum", "pairs", "counts"])
+
+    @F.pandas_udf("first array<long>, second array<long>, counts array<long>")
+    def infrequent(words: pd.Series) -> pd.DataFrame:
+        found = [rare_pairs(codes) for codes in words]
+        return pd.DataFrame([(p[:, 0], p[:, 1], n) for p, n in found], columns=["first", "second", "counts"])
+
+    near = (texts.select("row", frequent("words").alias("t")).select("row", F.explode(F.arrays_zip("t.pairs", "t.counts")).alias("p"))
+            .select("row", F.shiftright("p.pairs", 32).alias("first"), F.col("p.pairs").bitwiseAND(0xFFFFFFFF).alias("second"),
+                    F.col("p.counts").alias("n")))
+    far = (texts.select("row", infrequent("words").alias("t"))
+           .select("row", F.explode(F.arrays_zip("t.first", "t.second", "t.counts")).alias("p"))
+           .select("row", "p.first", "p.second", F.col("p.counts").alias("n")))
+
+    top_table = F.broadcast(spark.createDataFrame(
+        pd.DataFrame({"word": np.arange(len(top)), "known": top_counts}), "word long, known long"))
+    # words that occur once never add to a count of others
+    rest = counted.where(F.col("n") > 1).select(F.xxhash64("word").bitwiseOR(F.lit(RARE)).alias("code"), F.col("n").alias("total"))
+    # common words are settled by the small table; their row number, which is no code, spreads them over the join
+    code = F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("row"))
+    far = with_others(far).join(top_table, "word", "left").withColumn("code", code).join(rest, "code", "left").withColumn(
+        "known", F.coalesce("known", "total", F.lit(1)))
+    seen = F.greatest(F.col("known") - F.col("n"), F.col("others"), F.lit(1))
+    score = F.when(F.col("others") > 0, F.log(F.col("others") / seen)).otherwise(F.log(F.lit(discount) * seen / F.lit(all_words)))
+    scored = with_others(near).join(top_table, "word").select("row", "n", "others", "known").unionByName(
+        far.select("row", "n", "others", "known")).select("row", (score * F.col("n")).alias("log_sum"))
+    whole = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), frequent("words")["log_sum"].alias("log_sum"))
+    return (whole.unionByName(scored, allowMissingColumns=True).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
+            .select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("log_sum") / (F.col("n_words") - 1)).alias("log_score")))

@@ -1,8 +1,10 @@
 """Corpus operators against brute force, round trips and held-out labels, on rows built here."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,10 +143,23 @@ def test_secrets_and_their_removal(spark):
     assert [r["clean"] for r in found[:3]] == ["é [secret] end", 'x [secret]" y', "token: abc"]
 
 
-def test_scores_prefer_common_pairs(spark):
-    docs = table(spark, ["the cat sat on the mat"] * 5 + ["mat the on sat cat the", *ODD_TEXTS])
-    scores = {r["doc_id"]: r["log_score"] for r in ngram_lm.score_texts(docs).collect()}
-    assert scores[0] > scores[5] and scores[6] is None
+@pytest.mark.parametrize("common", [0, 9, 1000])
+def test_scores_against_brute_force(spark, common):
+    """Some words are common, some not; "in the" stands in most texts, others in one."""
+    texts = [f"In the {prose(i, 30)} w{i} w{i % 7} W{i} in the" for i in range(60)] + ODD_TEXTS
+    docs = table(spark, texts)
+    split = [(t or "").lower().encode().split() for t in texts + texts[-1:]]
+    words = Counter(w for t in split for w in t)
+    pairs = Counter(p for t in split for p in zip(t, t[1:]))
+    expected = []
+    for i, t in enumerate(split):
+        score = 0.0
+        for (a, b), n in Counter(zip(t, t[1:])).items():
+            others = pairs[a, b] - n
+            score += n * math.log(others / (words[a] - n) if others else 0.4 * max(words[b] - n, 1) / words.total())
+        expected.append((min(i, len(texts) - 1), len(t), round(score / (len(t) - 1), 9) if len(t) > 1 else None))
+    got = [(r["doc_id"], r["n_words"], r["log_score"] and round(r["log_score"], 9)) for r in ngram_lm.score_texts(docs, common).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_rule_measures_and_verdicts(spark):
