@@ -7,11 +7,12 @@ counts first, so a text that repeats itself does not vouch for itself.
 
 All words and pairs of all texts are counted.  The texts are stored once as
 word codes: the ``common`` most frequent words have small numbers and a counts
-table small enough to broadcast, the others are negative hashes whose counts
-stay distributed.  Each text's distinct pairs meet their corpus total in the
-partition of that pair.  Pairs that stand in a large share of the texts would
-overload one partition, so their totals are summed beforehand; which pairs
-those are is guessed from a sample and has no effect on the scores.
+table small enough to broadcast, the others are negative hashes.  Each text's
+distinct pairs meet their corpus total in one partition: that of the pair if
+both words are common, else that of its rare word, where all of the word's
+pairs add up to its count.  Pairs that stand in a large share of the texts
+would overload one partition, so their totals are summed beforehand; which
+pairs those are is guessed from a sample and has no effect on the scores.
 
 Words are runs of characters other than ASCII blanks with A-Z lower-cased.  A
 text without words (null or empty) has 0 words and a null score.  Repeated
@@ -32,37 +33,41 @@ from pyspark.sql import functions as F
 from shopflow.session import new_work_dir
 
 LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-RARE = -1 << 63
-SAMPLED_TEXTS = 4096
+END = -1
+SAMPLED_TEXTS = 16_384
+WIDESPREAD = 800
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOW).split()
 
 
+def rare_code(word: bytes) -> int:
+    """A negative hash, which stands for a word outside the common ones."""
+    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+
+
 def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         totals: Counter[bytes] = Counter()
         for text in frame["text"]:
             totals.update(_words(text))
-        yield pd.DataFrame({"word": list(totals), "n": list(totals.values())})
+        yield pd.DataFrame({"code": list(map(rare_code, totals)), "n": list(totals.values())})
 
 
-def rare_code(word: bytes) -> int:
-    """The negative number of a word outside the common ones; equals ``xxhash64(word) | RARE`` in SQL."""
-    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+def word_codes(text: Column, common: dict[int, int]) -> Column:
+    """The words of a text: numbers from 0 for the ``common`` ones, given by their hashes, else the hash."""
 
-
-def word_codes(text: Column, common: dict[bytes, int]) -> Column:
     @F.pandas_udf("array<long>")
     def codes(texts: pd.Series) -> pd.Series:
-        known = dict(common)
+        known: dict[bytes, int] = {}
         out = []
         for text in texts:
             words = _words(text)
             for w in words:
                 if w not in known:
-                    known[w] = rare_code(w)
+                    code = rare_code(w)
+                    known[w] = common.get(code, code)
             out.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
         return pd.Series(out)
 
@@ -76,17 +81,27 @@ def common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(first[both] << 32 | second[both], return_counts=True)
 
 
-def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs with a word that is not common, as rows of two codes, with their counts."""
-    pairs = np.stack([words[:-1], words[1:]], axis=1)
-    pairs = pairs[(pairs < 0).any(axis=1)]
-    return np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64))
+def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs with a rare word, once for each: that word, the other, whether the rare one leads, count.
+
+    The end of the text follows its last word, so the pairs a word leads add up to its count.
+    """
+    first, second = words, np.append(words[1:], END)[:len(words)]
+    leads, follows = first < 0, (second < 0) & (second != END)
+    rare, other = np.append(first[leads], second[follows]), np.append(second[leads], first[follows])
+    lead = np.arange(len(rare)) < leads.sum()
+    order = np.lexsort((lead, other, rare))
+    rare, other, lead = rare[order], other[order], lead[order]
+    new = np.ones(len(rare), bool)
+    new[1:] = (rare[1:] != rare[:-1]) | (other[1:] != other[:-1]) | (lead[1:] != lead[:-1])
+    at = np.flatnonzero(new)
+    return rare[at], other[at], lead[at], np.diff(np.append(at, len(rare)))
 
 
 def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs in over a hundredth of the texts of a sample, sorted, with their totals over all texts.
+    """Pairs in over one in ``WIDESPREAD`` texts of a sample, sorted, with their totals over all texts.
 
-    A hundredth of the texts can share at most a hundred times the pairs of an average text.
+    There are at most ``WIDESPREAD`` times as many of them as an average text has pairs.
     """
 
     @F.pandas_udf("array<long>")
@@ -94,7 +109,7 @@ def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return words.map(lambda w: common_pairs(w)[0])
 
     sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
-    spread = sample.select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // 100)
+    spread = sample.select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // WIDESPREAD)
     pairs = np.sort(np.array([r["pair"] for r in spread.collect()], np.int64))
 
     def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,13 +128,6 @@ def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return pairs, np.array([total[p] for p in pairs.tolist()], np.int64)
 
 
-def with_others(pairs: DataFrame) -> DataFrame:
-    """(row, n, others, word): occurrences of each pair in other rows, and the word its score is relative to."""
-    total = F.sum("n").over(Window.partitionBy("first", "second"))
-    return pairs.withColumn("others", total - F.col("n")).select(
-        "row", "n", "others", F.when(F.col("others") > 0, F.col("first")).otherwise(F.col("second")).alias("word"))
-
-
 def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) -> DataFrame:
     """(doc_id, n_words, log_score) for each row of ``docs`` (doc_id, text).
 
@@ -128,16 +136,14 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     """
     spark = docs.sparkSession
     out = new_work_dir(spark, "word-pairs")
-    (docs.select("text").mapInPandas(_word_totals, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-     .write.option("compression", "zstd").parquet(f"{out}/words"))
-    counted = spark.read.parquet(f"{out}/words")
-    all_words = counted.agg(F.sum("n")).first()[0] or 1
-    top = counted.orderBy(F.desc("n"), "word").limit(common).collect()
-    ids = {bytes(r["word"]): i for i, r in enumerate(top)}
+    counted = docs.select("text").mapInPandas(_word_totals, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "code").limit(common).collect()
+    ids = {r["code"]: i for i, r in enumerate(top)}
     top_counts = np.array([r["n"] for r in top], np.int64)
     (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(F.col("text"), ids).alias("words"))
-     .write.option("compression", "zstd").parquet(f"{out}/texts"))
-    texts = spark.read.parquet(f"{out}/texts")
+     .write.option("compression", "zstd").parquet(out))
+    texts = spark.read.parquet(out)
+    all_words = texts.agg(F.sum(F.size("words"))).first()[0] or 1
     spread, spread_totals = widespread_pairs(texts)
 
     @F.pandas_udf("log_sum double, pairs array<long>, counts array<long>")
@@ -152,31 +158,36 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
             rows.append((float(n[here] @ np.log(others / before)), np.delete(pairs, here), np.delete(n, here)))
         return pd.DataFrame(rows, columns=["log_sum", "pairs", "counts"])
 
-    @F.pandas_udf("first array<long>, second array<long>, counts array<long>")
+    @F.pandas_udf("rare array<long>, other array<long>, leads array<boolean>, counts array<long>")
     def infrequent(words: pd.Series) -> pd.DataFrame:
-        found = [rare_pairs(codes) for codes in words]
-        return pd.DataFrame([(p[:, 0], p[:, 1], n) for p, n in found], columns=["first", "second", "counts"])
+        return pd.DataFrame([rare_pairs(codes) for codes in words], columns=["rare", "other", "leads", "counts"])
 
-    near = (texts.select("row", frequent("words").alias("t")).select("row", F.explode(F.arrays_zip("t.pairs", "t.counts")).alias("p"))
-            .select("row", F.shiftright("p.pairs", 32).alias("first"), F.col("p.pairs").bitwiseAND(0xFFFFFFFF).alias("second"),
-                    F.col("p.counts").alias("n")))
-    far = (texts.select("row", infrequent("words").alias("t"))
-           .select("row", F.explode(F.arrays_zip("t.first", "t.second", "t.counts")).alias("p"))
-           .select("row", "p.first", "p.second", F.col("p.counts").alias("n")))
+    def log_score(seen: Column) -> Column:
+        """Of ``n`` equal pairs; ``seen`` counts the first word if other rows have the pair, else the second."""
+        rest = F.greatest(seen - F.col("n"), F.lit(1))
+        return F.col("n") * F.when(F.col("others") > 0, F.log(F.col("others") / rest)).otherwise(
+            F.log(F.lit(discount) * rest / F.lit(all_words)))
+
+    def others(*pair: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*pair)) - F.col("n")
 
-    top_table = F.broadcast(spark.createDataFrame(
+    known = F.broadcast(spark.createDataFrame(
         pd.DataFrame({"word": np.arange(len(top)), "known": top_counts}), "word long, known long"))
-    # words that occur once never add to a count of others
-    rest = counted.where(F.col("n") > 1).select(F.xxhash64("word").bitwiseOR(F.lit(RARE)).alias("code"), F.col("n").alias("total"))
-    # common words are settled by the small table; their row number, which is no code, spreads them over the join
-    code = F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("row"))
-    far = with_others(far).join(top_table, "word", "left").withColumn("code", code).join(rest, "code", "left").withColumn(
-        "known", F.coalesce("known", "total", F.lit(1)))
-    seen = F.greatest(F.col("known") - F.col("n"), F.col("others"), F.lit(1))
-    score = F.when(F.col("others") > 0, F.log(F.col("others") / seen)).otherwise(F.log(F.lit(discount) * seen / F.lit(all_words)))
-    scored = with_others(near).join(top_table, "word").select("row", "n", "others", "known").unionByName(
-        far.select("row", "n", "others", "known")).select("row", (score * F.col("n")).alias("log_sum"))
+    near = (texts.select("row", frequent("words").alias("t")).select("row", F.explode(F.arrays_zip("t.pairs", "t.counts")).alias("p"))
+            .select("row", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n")).withColumn("others", others("pair"))
+            .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 32)).otherwise(F.col("pair").bitwiseAND(0xFFFFFFFF)))
+            .join(known, "word").select("row", log_score(F.col("known")).alias("log_sum")))
+    far = (texts.select("row", infrequent("words").alias("t"))
+           .select("row", F.explode(F.arrays_zip("t.rare", "t.other", "t.leads", "t.counts")).alias("p"))
+           .select("row", "p.rare", "p.other", "p.leads", F.col("p.counts").alias("n"))
+           .withColumn("others", others("rare", "other", "leads"))
+           .withColumn("total", F.sum(F.when(F.col("leads"), F.col("n"))).over(Window.partitionBy("rare"))))
+    # a pair of two rare words is in both partitions and counts in that of the word its score needs
+    needs_rare = F.col("leads") == (F.col("others") > 0)
+    far = (far.where((F.col("other") != END) & (needs_rare | (F.col("other") >= 0)))
+           .join(known, (F.col("other") == F.col("word")) & ~needs_rare, "left")
+           .select("row", log_score(F.when(needs_rare, F.col("total")).otherwise(F.col("known"))).alias("log_sum")))
     whole = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), frequent("words")["log_sum"].alias("log_sum"))
-    return (whole.unionByName(scored, allowMissingColumns=True).groupBy("row")
+    return (whole.unionByName(near.unionByName(far), allowMissingColumns=True).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("log_sum") / (F.col("n_words") - 1)).alias("log_score")))
