@@ -180,8 +180,9 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     far = (texts.select("row", infrequent("words").alias("t"))
            .select("row", F.explode(F.arrays_zip("t.rare", "t.other", "t.leads", "t.counts")).alias("p"))
            .select("row", "p.rare", "p.other", "p.leads", F.col("p.counts").alias("n"))
-           .withColumn("others", others("rare", "other", "leads"))
-           .withColumn("total", F.sum(F.when(F.col("leads"), F.col("n"))).over(Window.partitionBy("rare"))))
+           # first by the word alone: its partitions then also hold each of its pairs whole
+           .withColumn("total", F.sum(F.when(F.col("leads"), F.col("n"))).over(Window.partitionBy("rare")))
+           .withColumn("others", others("rare", "other", "leads")))
     # a pair of two rare words is in both partitions and counts in that of the word its score needs
     needs_rare = F.col("leads") == (F.col("others") > 0)
     far = (far.where((F.col("other") != END) & (needs_rare | (F.col("other") >= 0)))
