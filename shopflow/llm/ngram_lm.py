@@ -22,7 +22,7 @@ rows are scored and counted once each.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,9 @@ LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = -1
 SAMPLED_TEXTS = 16_384
 WIDESPREAD = 800
+# Python's share of an executor is small: tables of words are emptied, and pairs handed on, at these sizes.
+HELD_WORDS = 65_536
+TEXTS_AT_ONCE = 512
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -48,11 +51,18 @@ def rare_code(word: bytes) -> int:
 
 
 def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table() -> pd.DataFrame:
+        return pd.DataFrame({"code": np.fromiter(map(rare_code, totals), np.int64, len(totals)),
+                             "n": np.fromiter(totals.values(), np.int64, len(totals))})
+
+    totals: Counter[bytes] = Counter()
     for frame in frames:
-        totals: Counter[bytes] = Counter()
         for text in frame["text"]:
             totals.update(_words(text))
-        yield pd.DataFrame({"code": list(map(rare_code, totals)), "n": list(totals.values())})
+            if len(totals) > HELD_WORDS:
+                yield table()
+                totals.clear()
+    yield table()
 
 
 def word_codes(text: Column, common: dict[int, int]) -> Column:
@@ -64,6 +74,8 @@ def word_codes(text: Column, common: dict[int, int]) -> Column:
         out = []
         for text in texts:
             words = _words(text)
+            if len(known) > HELD_WORDS:
+                known.clear()
             for w in words:
                 if w not in known:
                     code = rare_code(w)
@@ -95,7 +107,21 @@ def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.ones(len(rare), bool)
     new[1:] = (rare[1:] != rare[:-1]) | (other[1:] != other[:-1]) | (lead[1:] != lead[:-1])
     at = np.flatnonzero(new)
-    return rare[at], other[at], lead[at], np.diff(np.append(at, len(rare)))
+    return rare[at], other[at], lead[at].astype(np.int64), np.diff(np.append(at, len(rare)))
+
+
+def _as_rows(texts: DataFrame, pairs: Callable[[np.ndarray], tuple[np.ndarray, ...]], *names: str) -> DataFrame:
+    """One row for each distinct pair that ``pairs`` finds in a text: the text's ``row`` and the columns ``names``."""
+
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), TEXTS_AT_ONCE):
+                part = frame.iloc[start:start + TEXTS_AT_ONCE]
+                found = [pairs(words) for words in part["words"]]
+                columns = dict(zip(names, map(np.concatenate, zip(*found))))
+                yield pd.DataFrame({"row": np.repeat(part["row"].to_numpy(), [len(f[0]) for f in found]), **columns})
+
+    return texts.select("row", "words").mapInPandas(rows, ", ".join(f"{name} long" for name in ("row", *names)))
 
 
 def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -146,21 +172,23 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     all_words = texts.agg(F.sum(F.size("words"))).first()[0] or 1
     spread, spread_totals = widespread_pairs(texts)
 
-    @F.pandas_udf("log_sum double, pairs array<long>, counts array<long>")
-    def frequent(words: pd.Series) -> pd.DataFrame:
-        rows = []
+    @F.pandas_udf("double")
+    def widespread_score(words: pd.Series) -> pd.Series:
+        sums = []
         for codes in words:
             pairs, n = common_pairs(codes)
             _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
             others = spread_totals[there] - n[here]
             here, there, others = here[others > 0], there[others > 0], others[others > 0]
-            before = top_counts[spread[there] >> 32] - n[here]
-            rows.append((float(n[here] @ np.log(others / before)), np.delete(pairs, here), np.delete(n, here)))
-        return pd.DataFrame(rows, columns=["log_sum", "pairs", "counts"])
+            sums.append(float(n[here] @ np.log(others / (top_counts[spread[there] >> 32] - n[here]))))
+        return pd.Series(sums, dtype=float)
 
-    @F.pandas_udf("rare array<long>, other array<long>, leads array<boolean>, counts array<long>")
-    def infrequent(words: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([rare_pairs(codes) for codes in words], columns=["rare", "other", "leads", "counts"])
+    def other_common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those that ``widespread_score`` leaves: too few texts have them, or no other one."""
+        pairs, n = common_pairs(words)
+        _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
+        scored = here[spread_totals[there] > n[here]]
+        return np.delete(pairs, scored), np.delete(n, scored)
 
     def log_score(seen: Column) -> Column:
         """Of ``n`` equal pairs; ``seen`` counts the first word if other rows have the pair, else the second."""
@@ -173,13 +201,10 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
 
     known = F.broadcast(spark.createDataFrame(
         pd.DataFrame({"word": np.arange(len(top)), "known": top_counts}), "word long, known long"))
-    near = (texts.select("row", frequent("words").alias("t")).select("row", F.explode(F.arrays_zip("t.pairs", "t.counts")).alias("p"))
-            .select("row", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n")).withColumn("others", others("pair"))
+    near = (_as_rows(texts, other_common_pairs, "pair", "n").withColumn("others", others("pair"))
             .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 32)).otherwise(F.col("pair").bitwiseAND(0xFFFFFFFF)))
             .join(known, "word").select("row", log_score(F.col("known")).alias("log_sum")))
-    far = (texts.select("row", infrequent("words").alias("t"))
-           .select("row", F.explode(F.arrays_zip("t.rare", "t.other", "t.leads", "t.counts")).alias("p"))
-           .select("row", "p.rare", "p.other", "p.leads", F.col("p.counts").alias("n"))
+    far = (_as_rows(texts, rare_pairs, "rare", "other", "leads", "n").withColumn("leads", F.col("leads") == 1)
            # first by the word alone: its partitions then also hold each of its pairs whole
            .withColumn("total", F.sum(F.when(F.col("leads"), F.col("n"))).over(Window.partitionBy("rare")))
            .withColumn("others", others("rare", "other", "leads")))
@@ -188,7 +213,7 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     far = (far.where((F.col("other") != END) & (needs_rare | (F.col("other") >= 0)))
            .join(known, (F.col("other") == F.col("word")) & ~needs_rare, "left")
            .select("row", log_score(F.when(needs_rare, F.col("total")).otherwise(F.col("known"))).alias("log_sum")))
-    whole = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), frequent("words")["log_sum"].alias("log_sum"))
+    whole = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), widespread_score("words").alias("log_sum"))
     return (whole.unionByName(near.unionByName(far), allowMissingColumns=True).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("log_sum") / (F.col("n_words") - 1)).alias("log_score")))
