@@ -87,27 +87,30 @@ def word_codes(text: Column, common: dict[int, int]) -> Column:
 
 
 def common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring common words, as first << 32 | second, with their counts."""
+    """Distinct pairs of neighbouring common words, as first << 16 | second, with their counts."""
     first, second = words[:-1], words[1:]
     both = (first >= 0) & (second >= 0)
-    return np.unique(first[both] << 32 | second[both], return_counts=True)
+    return np.unique(first[both] << 16 | second[both], return_counts=True)
 
 
-def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs with a rare word, once for each: that word, the other, whether the rare one leads, count.
+def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs with a rare word, once for each: that word, its neighbour and side, count.
 
-    The end of the text follows its last word, so the pairs a word leads add up to its count.
+    The second is twice the neighbour's code, plus 1 if the rare word leads; 48 bits of a hash are
+    enough to tell one word's neighbours apart.  The end of the text follows its last word, so the
+    pairs a word leads add up to its count.
     """
     first, second = words, np.append(words[1:], END)[:len(words)]
     leads, follows = first < 0, (second < 0) & (second != END)
     rare, other = np.append(first[leads], second[follows]), np.append(second[leads], first[follows])
-    lead = np.arange(len(rare)) < leads.sum()
-    order = np.lexsort((lead, other, rare))
-    rare, other, lead = rare[order], other[order], lead[order]
+    other = np.where(other < END, other >> 16, other) << 1
+    other[:leads.sum()] |= 1
+    order = np.lexsort((other, rare))
+    rare, other = rare[order], other[order]
     new = np.ones(len(rare), bool)
-    new[1:] = (rare[1:] != rare[:-1]) | (other[1:] != other[:-1]) | (lead[1:] != lead[:-1])
+    new[1:] = (rare[1:] != rare[:-1]) | (other[1:] != other[:-1])
     at = np.flatnonzero(new)
-    return rare[at], other[at], lead[at].astype(np.int64), np.diff(np.append(at, len(rare)))
+    return rare[at], other[at], np.diff(np.append(at, len(rare)))
 
 
 def _as_rows(texts: DataFrame, pairs: Callable[[np.ndarray], tuple[np.ndarray, ...]], *names: str) -> DataFrame:
@@ -158,8 +161,10 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     """(doc_id, n_words, log_score) for each row of ``docs`` (doc_id, text).
 
     log_score is the mean natural logarithm of the scores of all words but the
-    first; null for fewer than two words.
+    first; null for fewer than two words.  ``common`` is at most 65,536.
     """
+    if common > 1 << 16:
+        raise ValueError("a pair of common words has 16 bits for each")
     spark = docs.sparkSession
     out = new_work_dir(spark, "word-pairs")
     counted = docs.select("text").mapInPandas(_word_totals, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -180,7 +185,7 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
             _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
             others = spread_totals[there] - n[here]
             here, there, others = here[others > 0], there[others > 0], others[others > 0]
-            sums.append(float(n[here] @ np.log(others / (top_counts[spread[there] >> 32] - n[here]))))
+            sums.append(float(n[here] @ np.log(others / (top_counts[spread[there] >> 16] - n[here]))))
         return pd.Series(sums, dtype=float)
 
     def other_common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,14 +207,15 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     known = F.broadcast(spark.createDataFrame(
         pd.DataFrame({"word": np.arange(len(top)), "known": top_counts}), "word long, known long"))
     near = (_as_rows(texts, other_common_pairs, "pair", "n").withColumn("others", others("pair"))
-            .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 32)).otherwise(F.col("pair").bitwiseAND(0xFFFFFFFF)))
+            .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 16)).otherwise(F.col("pair").bitwiseAND(0xFFFF)))
             .join(known, "word").select("row", log_score(F.col("known")).alias("log_sum")))
-    far = (_as_rows(texts, rare_pairs, "rare", "other", "leads", "n").withColumn("leads", F.col("leads") == 1)
+    leads = F.col("side").bitwiseAND(1) == 1
+    far = (_as_rows(texts, rare_pairs, "rare", "side", "n")
            # first by the word alone: its partitions then also hold each of its pairs whole
-           .withColumn("total", F.sum(F.when(F.col("leads"), F.col("n"))).over(Window.partitionBy("rare")))
-           .withColumn("others", others("rare", "other", "leads")))
+           .withColumn("total", F.sum(F.when(leads, F.col("n"))).over(Window.partitionBy("rare")))
+           .withColumn("others", others("rare", "side")).withColumn("other", F.shiftright("side", 1)))
     # a pair of two rare words is in both partitions and counts in that of the word its score needs
-    needs_rare = F.col("leads") == (F.col("others") > 0)
+    needs_rare = leads == (F.col("others") > 0)
     far = (far.where((F.col("other") != END) & (needs_rare | (F.col("other") >= 0)))
            .join(known, (F.col("other") == F.col("word")) & ~needs_rare, "left")
            .select("row", log_score(F.when(needs_rare, F.col("total")).otherwise(F.col("known"))).alias("log_sum")))
