@@ -35,7 +35,7 @@ from shopflow.session import new_work_dir
 LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = -1
 SAMPLED_TEXTS = 16_384
-WIDESPREAD = 800
+WIDESPREAD = 1_600
 # Python's share of an executor is small: tables of words are emptied, and pairs handed on, at these sizes.
 HELD_WORDS = 65_536
 TEXTS_AT_ONCE = 512
@@ -93,6 +93,14 @@ def common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(first[both] << 16 | second[both], return_counts=True)
 
 
+def _places(found: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values that both hold stand in each; ``pairs`` is sorted and may be long."""
+    at = np.searchsorted(pairs, found)
+    here = np.flatnonzero(at < len(pairs))
+    here = here[pairs[at[here]] == found[here]]
+    return here, at[here]
+
+
 def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs with a rare word, once for each: that word, its neighbour and side, count.
 
@@ -139,14 +147,14 @@ def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
     spread = sample.select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // WIDESPREAD)
-    pairs = np.sort(np.array([r["pair"] for r in spread.collect()], np.int64))
+    pairs = np.sort(spread.select("pair").toPandas()["pair"].to_numpy(np.int64))
 
     def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             n = np.zeros(len(pairs), np.int64)
             for words in frame["words"]:
                 found, counts = common_pairs(words)
-                _, here, there = np.intersect1d(found, pairs, assume_unique=True, return_indices=True)
+                here, there = _places(found, pairs)
                 n[there] += counts[here]
             yield pd.DataFrame({"pair": pairs[n > 0], "n": n[n > 0]})
 
@@ -182,7 +190,7 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
         sums = []
         for codes in words:
             pairs, n = common_pairs(codes)
-            _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
+            here, there = _places(pairs, spread)
             others = spread_totals[there] - n[here]
             here, there, others = here[others > 0], there[others > 0], others[others > 0]
             sums.append(float(n[here] @ np.log(others / (top_counts[spread[there] >> 16] - n[here]))))
@@ -191,7 +199,7 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
     def other_common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those that ``widespread_score`` leaves: too few texts have them, or no other one."""
         pairs, n = common_pairs(words)
-        _, here, there = np.intersect1d(pairs, spread, assume_unique=True, return_indices=True)
+        here, there = _places(pairs, spread)
         scored = here[spread_totals[there] > n[here]]
         return np.delete(pairs, scored), np.delete(n, scored)
 
