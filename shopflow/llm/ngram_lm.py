@@ -6,8 +6,9 @@ share of the corpus.  A text's own occurrences of a pair are taken out of the
 counts first, so a text that repeats itself does not vouch for itself.
 
 All words and pairs of all texts are counted.  The texts are stored once as
-word codes: the ``common`` most frequent words have small numbers and a counts
-table small enough to broadcast, the others are negative hashes.  Each text's
+word codes: up to ``common`` frequent words have small numbers and a counts
+table small enough to broadcast, the others are negative hashes.  A sample
+settles which words those are, which has no effect on the scores.  Each text's
 distinct pairs meet their corpus total in one partition: that of the pair if
 both words are common, else that of its rare word, where all of the word's
 pairs add up to its count.  Pairs that stand in a large share of the texts
@@ -65,6 +66,33 @@ def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield table()
 
 
+def _sampled(texts: DataFrame) -> DataFrame:
+    return texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
+
+
+def common_words(docs: DataFrame, most: int) -> dict[int, int]:
+    """Numbers from 0 for the hashes of the ``most`` frequent words of a sample of texts."""
+    counted = (_sampled(docs.select("text")).mapInPandas(_word_totals, "code long, n long")
+               .groupBy("code").agg(F.sum("n").alias("n")))
+    return {r["code"]: i for i, r in enumerate(counted.orderBy(F.desc("n"), "code").limit(most).collect())}
+
+
+def _common_word_totals(texts: DataFrame, common: int) -> np.ndarray:
+    """How often each of the ``common`` numbered words stands in all texts."""
+
+    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(common, np.int64)
+        for frame in frames:
+            for words in frame["words"]:
+                np.add.at(n, words[words >= 0], 1)
+        yield pd.DataFrame({"word": np.flatnonzero(n), "n": n[n > 0]})
+
+    counts = np.zeros(common, np.int64)
+    for r in texts.select("words").mapInPandas(totals, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
+        counts[r["word"]] = r["n"]
+    return counts
+
+
 def word_codes(text: Column, common: dict[int, int]) -> Column:
     """The words of a text: numbers from 0 for the ``common`` ones, given by their hashes, else the hash."""
 
@@ -145,8 +173,7 @@ def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def codes(words: pd.Series) -> pd.Series:
         return words.map(lambda w: common_pairs(w)[0])
 
-    sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
-    spread = sample.select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // WIDESPREAD)
+    spread = _sampled(texts).select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // WIDESPREAD)
     pairs = np.sort(spread.select("pair").toPandas()["pair"].to_numpy(np.int64))
 
     def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,13 +202,11 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
         raise ValueError("a pair of common words has 16 bits for each")
     spark = docs.sparkSession
     out = new_work_dir(spark, "word-pairs")
-    counted = docs.select("text").mapInPandas(_word_totals, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "code").limit(common).collect()
-    ids = {r["code"]: i for i, r in enumerate(top)}
-    top_counts = np.array([r["n"] for r in top], np.int64)
+    ids = common_words(docs, common)
     (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(F.col("text"), ids).alias("words"))
      .write.option("compression", "zstd").parquet(out))
     texts = spark.read.parquet(out)
+    top_counts = _common_word_totals(texts, len(ids))
     all_words = texts.agg(F.sum(F.size("words"))).first()[0] or 1
     spread, spread_totals = widespread_pairs(texts)
 
@@ -213,7 +238,7 @@ def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) ->
         return F.sum("n").over(Window.partitionBy(*pair)) - F.col("n")
 
     known = F.broadcast(spark.createDataFrame(
-        pd.DataFrame({"word": np.arange(len(top)), "known": top_counts}), "word long, known long"))
+        pd.DataFrame({"word": np.arange(len(ids)), "known": top_counts}), "word long, known long"))
     near = (_as_rows(texts, other_common_pairs, "pair", "n").withColumn("others", others("pair"))
             .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 16)).otherwise(F.col("pair").bitwiseAND(0xFFFF)))
             .join(known, "word").select("row", log_score(F.col("known")).alias("log_sum")))
