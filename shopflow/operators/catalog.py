@@ -275,6 +275,14 @@ def load_catalog(store: Store, uploads: DataFrame) -> tuple[Store, DataFrame, Da
     return new_store, decisions, fresh
 
 
+def catalog_rows(store: Store) -> DataFrame:
+    """The rows of the product, category and link tables in one table; columns that a table lacks are NULL."""
+    product, category, link = [getattr(store, t).withColumn("table_name", F.lit(t))
+                               for t in ("product", "category", "product_category")]
+    return (product.unionByName(category, allowMissingColumns=True).unionByName(link, allowMissingColumns=True)
+            .select("table_name", "id", "name", "price", "product_id", "category_id"))
+
+
 def catalog_upload_summary(uploads: DataFrame, reasons: DataFrame) -> DataFrame:
     """Uploads per UTC day and outcome ('loaded' or the error without line number and name)."""
     return (uploads.select("upload_id", utc_date(F.col("ts")).alias("day")).join(reasons, "upload_id")

@@ -6,10 +6,12 @@ remainder of 1 stays in the escrow unless the amount is a multiple of 5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import share
+from shopflow.operators.lifecycle import DELIVER, OK, PAY, Replay
+from shopflow.operators.sequence import running_sum
 from shopflow.schema import COMPLETE, PENDING
 from shopflow.sources.store import Store
 
@@ -96,3 +98,26 @@ SELECT lower(e.courier) AS courier, CAST(COUNT(*) AS BIGINT) AS assigned,
 FROM escrow e LEFT JOIN shop_order o ON o.id = e.order_id WHERE e.courier IS NOT NULL
 GROUP BY lower(e.courier)
 """
+
+
+def wallet_ledger(result: Replay) -> DataFrame:
+    """Each payment and payout of a replayed event log with its wallet's balance after it.
+
+    Every wallet starts from 0.  The shop's own wallet takes part in every
+    delivery, so balances are added up in slices of the log.
+    """
+    orders = result.store.shop_order.select(F.col("id").alias("order_id"), F.col("amount").cast("bigint").alias("price"))
+    moves = (result.verdicts.where((F.col("verdict") == OK) & F.col("kind").isin(PAY, DELIVER))
+             .join(orders, "order_id").join(result.store.escrow, "order_id"))
+
+    def entry(name: str, wallet: str, amount: Column) -> Column:
+        return F.struct(F.lit(name).alias("entry"), F.lower(wallet).alias("wallet"), amount.alias("amount"))
+
+    paid = F.array(entry("payment", "customer", -F.col("price")))
+    shares = F.array(entry("owner_share", "owner", share(F.col("amount"), OWNER_PERCENT)),
+                     entry("courier_share", "courier", share(F.col("amount"), COURIER_PERCENT)))
+    entries = (moves.select("seq", "order_id", "ts", F.explode(F.when(F.col("kind") == PAY, paid).otherwise(shares)).alias("e"))
+               .select("seq", "order_id", "ts", "e.*").where(F.col("wallet").isNotNull())
+               .withColumn("_place", F.col("seq") * 2 + (F.col("entry") == "courier_share").cast("bigint")))
+    return (running_sum(entries, "_place", "amount", "balance", ["wallet"])
+            .select("seq", "entry", "wallet", "order_id", "ts", "amount", "balance"))

@@ -51,3 +51,22 @@ def last_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return (within.join(prior, keys + ["_bucket"])
             .withColumn(out_col, F.coalesce(F.col("_within.v"), F.col("_prior.v")))
             .drop("_bucket", "_pair", "_prior", "_within"))
+
+
+def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                partition_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out_col``: sum of ``value_col`` up to and including each row, per key.
+
+    Keys are never NULL; the ordering column is unique within a key.
+    """
+    keys = list(partition_cols)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)))
+    summary = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value_col).alias("_bucket_sum"))
+    w_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select(*keys, "_bucket", F.sum("_bucket_sum").over(w_buckets).alias("_prior"))
+    w_rows = Window.partitionBy(*keys, "_bucket").orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = bucketed.withColumn("_within", F.sum(value_col).over(w_rows))
+    return (within.join(prior, keys + ["_bucket"])
+            .withColumn(out_col, F.coalesce("_prior", F.lit(0)) + F.col("_within"))
+            .drop("_bucket", "_prior", "_within"))

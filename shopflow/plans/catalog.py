@@ -33,6 +33,12 @@ def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return decisions
 
 
+def catalog_load_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, categories and links as loading all uploads leaves them."""
+    store, _, _ = catalog.load_catalog(read_store(spark, folder), read_table(spark, folder, "catalog_upload"))
+    return catalog.catalog_rows(store)
+
+
 def new_categories(spark: SparkSession, folder: str) -> DataFrame:
     store = read_store(spark, folder)
     outcome = catalog.judge_uploads(store, read_table(spark, folder, "catalog_upload"))

@@ -36,6 +36,9 @@ def test_catalog_load_matches_sequential_model(spark, scale, medium, odd):
         new_store.product.where(f"id > {base}").select("id").withColumnRenamed("id", "product_id"),
         "product_id", "left_semi").orderBy("id").collect()
     assert [(r.product_id - base, r.category_id) for r in got_links] == links
+    rows = catalog.catalog_rows(new_store).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in rows} == {
+        t: getattr(new_store, t).count() for t in ("product", "category", "product_category")}
 
 
 def test_line_errors_match_model(spark, medium):

@@ -1,9 +1,11 @@
 import math
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from shopflow.operators import lifecycle
+from shopflow.operators.sequence import running_sum
 from shopflow.sources.store import read_store, read_table
 from tests import lifecycle_model
 
@@ -96,3 +98,41 @@ def test_verdict_summary_counts(spark, medium):
     counts = Counter((str(first[s]["ts"].tz_convert("UTC").date()), first[s]["kind"], v) for s, (_, v) in want.items())
     got = {(str(r.day), r.kind, r.verdict): r.events for r in jobs.event_verdict_summary(spark, medium).collect()}
     assert got == dict(counts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ledger_and_waiting_times(spark, scale, medium, odd):
+    from shopflow.plans import lifecycle as jobs
+    folder = medium if scale == "sf0.01" else odd
+    events, orders, escrows, customers, couriers = _load(folder)
+    verdicts, _, final = lifecycle_model.replay(events, orders, escrows, customers, couriers)
+    stored = {r["order_id"]: r for r in pq.read_table(f"{folder}/escrow.parquet").to_pylist()}
+    first, balance, entries, times = {}, {}, {}, {}
+    for e in events:
+        first.setdefault(e["seq"], e)
+    for seq, (order, verdict) in sorted(verdicts.items()):
+        if verdict != "ok":
+            continue
+        kind, amount = first[seq]["kind"], stored[order]["amount"]
+        times.setdefault(order, {})[kind] = first[seq]["ts"]
+        moves = {"pay": [("payment", stored[order]["customer"], -int(orders[order]["amount"]))], "pickup": [],
+                 "deliver": [("owner_share", stored[order]["owner"], amount * 80 // 100),
+                             ("courier_share", final[order]["courier"], amount * 20 // 100)]}[kind]
+        for entry, wallet, moved in moves:
+            if wallet is not None:
+                balance[wallet.lower()] = balance.get(wallet.lower(), 0) + moved
+                entries[seq, entry] = (wallet.lower(), order, moved, balance[wallet.lower()])
+    got = jobs.wallet_ledger(spark, folder).collect()
+    assert {(r.seq, r.entry): (r.wallet, r.order_id, r.amount, r.balance) for r in got} == entries
+    assert len(got) == len(entries)
+
+    def seconds(steps, start, end):
+        return (steps[end] - steps[start]) // timedelta(seconds=1) if start in steps and end in steps else None
+    waits = {r.order_id: (r.pickup_seconds, r.delivery_seconds) for r in jobs.fulfilment_times(spark, folder).collect()}
+    assert waits == {o: (seconds(t, "pay", "pickup"), seconds(t, "pickup", "deliver")) for o, t in times.items()}
+
+
+def test_running_sum_across_slices(spark):
+    rows = [(k, i, i * i - 40) for k in "ab" for i in range(-5, 30)]
+    got = running_sum(spark.createDataFrame(rows, "k string, i long, v long"), "i", "v", "total", ["k"], width=4).collect()
+    assert {(r.k, r.i): r.total for r in got} == {(k, i): sum(j * j - 40 for j in range(-5, i + 1)) for k, i, _ in rows}
