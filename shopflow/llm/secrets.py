@@ -7,9 +7,11 @@ base32, base36 or base64) and a battery of tests:
 
 * chi-squared, runs and serial correlation: is the run consistent with
   independent, uniformly drawn symbols of that encoding?
-* repeated symbols: ordinary text repeats its symbols more often than random
-  symbols do, so the p-value "text of this length repeats as seldom" measures
-  the evidence for a secret.
+* likelihood: how many times likelier the run is under such draws than as
+  ordinary text, where some letters are far more frequent than others and
+  letters, capitals and digits stand in groups.  Text reaches a ratio of x with a
+  chance of at most 1/x, so that is the p-value of the evidence for a secret.
+  Every symbol adds to it, which makes 20 of them enough.
 
 Runs that pass the first three are reported where the last p-value holds under
 false-discovery control (Benjamini and Hochberg) over all runs of the corpus.
@@ -21,6 +23,8 @@ Positions are code points, the end exclusive.  A null text counts as empty.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +36,26 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 RANDOM_RUN = r"[A-Za-z0-9+/_=-]{20,}"
 
-#: Shape, alphabet in order of value, and how often ordinary text repeats a symbol of it.
+#: Shape, and alphabet in order of value.
 ENCODINGS = (
-    ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.11),
-    ("^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567", 0.066),
-    ("^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.066),
-    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
+    ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+)
+#: Letters a to z in a thousand letters of text, averaged over English, German, French and Spanish.
+LETTERS = (83, 15, 31, 42, 142, 15, 18, 33, 75, 4, 9, 42, 27, 78, 55, 21, 6, 68, 70, 70, 45, 12, 13, 4, 9, 7)
+#: Symbols of a run by group: small letters, capitals, digits, separators.
+GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "/+-_=")
+#: How often each group follows each group (row) in names, paths and ids; a run starts as if after a separator.
+FOLLOWS = (
+    (0.78, 0.03, 0.06, 0.13),
+    (0.25, 0.57, 0.08, 0.10),
+    (0.12, 0.05, 0.68, 0.15),
+    (0.66, 0.14, 0.18, 0.02),
 )
+#: How often a symbol stands for its group, in the order of GROUPS; the last three only join words and keys, so they don't count.
+SHARES = (*(n / sum(LETTERS) for n in LETTERS * 2), *[0.1] * 10, 0.9, 0.1)
 #: Shortest length of each band in which false discoveries are controlled.
 BANDS = (20, 28, 40, 64, 128)
 #: p-values are counted in steps of a tenth of a power of ten, down to 1e-30.
@@ -84,14 +101,23 @@ def _two_sided(z: Column) -> Column:
     return 2.0 / (1.0 + F.exp(1.5976 * size + 0.07056 * size * size * size))
 
 
+def _as_text(run: Column) -> tuple[Column, Column]:
+    """Places of the symbols in GROUPS, and their groups with that of a separator before them."""
+    symbols, last = "".join(GROUPS), len(GROUPS) - 1
+    groups = F.translate(run, symbols, "".join(str(i) * len(group) for i, group in enumerate(GROUPS)))
+    return (F.transform(F.split(run, ""), lambda c: F.instr(F.lit(symbols), c) - 1).alias("symbols"),
+            F.split(F.concat(F.lit(str(last)), groups), "").cast("array<int>").alias("groups"))
+
+
 def battery(run: Column) -> Column:
     """struct(fits, step, band): whether the run fits random symbols, and the evidence against text."""
     bare = F.rtrim(F.translate(run, "=-_", " +/"))
     choice = F.lit(None)
-    for shape, alphabet, repeats in reversed(ENCODINGS):
-        folded = bare if shape == "" else F.lower(bare)
+    shares, follows = F.lit(list(SHARES)), F.lit([x for row in FOLLOWS for x in row])
+    for shape, alphabet in reversed(ENCODINGS):
+        folded, written = (bare, run) if shape == "" else (F.lower(bare), F.lower(run))
         entry = F.struct(F.transform(F.split(folded, ""), lambda c: F.instr(F.lit(alphabet), c) - 1).alias("v"),
-                         F.lit(float(len(alphabet))).alias("k"), F.lit(repeats).alias("repeats"))
+                         F.lit(float(len(alphabet))).alias("k"), *_as_text(written))
         choice = entry if shape == "" else F.when(run.rlike(shape), entry).otherwise(choice)
 
     def judged(x: Column) -> Column:
@@ -107,11 +133,11 @@ def battery(run: Column) -> Column:
         runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         products = F.aggregate(steps, F.lit(0.0), lambda s, i: s + (F.get(v, i) - middle) * (F.get(v, i - 1) - middle))
         serial = products / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        pairs, seen = n * (n - 1) / 2, (squares - n) / 2
-        text_like = pairs * x["repeats"]
-        # the count of repeats varies more than a Poisson count, as letters differ in frequency
-        evidence = (text_like - seen) / F.sqrt(text_like * (1.0 + n * 0.01))
-        step = F.when(evidence > 0, -F.log10(_two_sided(evidence) / 2) * 10).otherwise(0.0)
+        # natural logarithm of the likelihood ratio
+        evidence = F.aggregate(F.sequence(F.lit(0), F.size(x["symbols"]) - 1), F.lit(0.0), lambda s, i: s + F.when(
+            F.get(x["symbols"], i) < len(SHARES), -F.log(k * F.get(shares, F.get(x["symbols"], i)) * F.get(
+                follows, F.get(x["groups"], i) * len(GROUPS) + F.get(x["groups"], i + 1)))).otherwise(0.0))
+        step = F.when(evidence > 0, evidence / math.log(10) * 10).otherwise(0.0)
         return F.struct(
             (F.least(_two_sided(chi), _two_sided(runs), _two_sided(serial)) > 0.001).alias("fits"),
             F.least(F.floor(step), F.lit(STEPS)).cast("int").alias("step"),

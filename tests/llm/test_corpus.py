@@ -143,6 +143,24 @@ def test_secrets_and_their_removal(spark):
     assert [r["clean"] for r in found[:3]] == ["é [secret] end", 'x [secret]" y', "token: abc"]
 
 
+def test_short_random_keys_among_ordinary_runs(spark):
+    """The keys are made up for the test; nine in ten runs are names with numbers."""
+    rng = random.Random(2)
+    capitals, small, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = (digits + "ABCDEF", capitals + "234567", digits + small, capitals + small + digits + "+/")
+    keys = [(a, n, "".join(rng.choices(alphabets[a], k=n))) for a in range(4) for n in (20, 24, 32) for _ in range(40)]
+    keys = [k for k in keys if re.search("[0-9]", k[2]) and re.search("[A-Za-z]", k[2])]
+    names = []
+    for i in range(9 * len(keys)):
+        words = rng.choices(WORDS, k=4 + i % 4)
+        names.append((f"{'-'.join(words)}-{i}", f"{words[0]}{''.join(map(str.title, words[1:]))}{i}", f"{'_'.join(words)}_{i}".upper())[i % 3])
+    docs = spark.createDataFrame(list(enumerate([k[2] for k in keys] + names)), "doc_id long, text string")
+    found = {r["doc_id"] for r in secrets.with_secrets(docs).where(F.size("secrets") > 0).select("doc_id").collect()}
+    tested, passed = Counter(k[:2] for k in keys), Counter(k[:2] for i, k in enumerate(keys) if i in found)
+    assert min(passed[x] / tested[x] for x in tested) >= 0.9
+    assert sum(i >= len(keys) for i in found) <= 0.01 * len(found)
+
+
 @pytest.mark.parametrize("common", [0, 9, 1000])
 def test_scores_against_brute_force(spark, common):
     """Some words are common, some not; "in the" stands in most texts, others in one."""
