@@ -3,7 +3,9 @@
 A notice of n characters that may hold k errors is cut into k + 1 pieces; by
 the pigeonhole principle at least one piece occurs unchanged, so exact
 searches for the pieces find every candidate place.  There the ``regex``
-library's bounded-error matching decides and counts the errors.
+library's bounded-error matching decides and counts the errors.  Short names and
+version numbers tell licences apart, so these words must stand there unchanged
+and no other number beside them.
 
 Texts are compared as words: A-Z lower-cased, everything else in ASCII that is
 not a letter or digit separates words.  A null text has no words.
@@ -12,6 +14,7 @@ not a letter or digit separates words.  A null text has no words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 import regex
@@ -28,6 +31,8 @@ class Notice:
     label: str
     phrase: str
     errors: int
+    #: Words of the phrase that may hold no error.
+    fixed: tuple[str, ...] = ()
 
 
 #: Notices that are searched word for word.
@@ -39,19 +44,21 @@ EXACT_NOTICES = (
 
 #: Notices that may hold errors; short codes that differ in one letter from another licence allow none.
 FUZZY_NOTICES = (
-    Notice("mit", "under the mit license", 2),
-    Notice("apache-2", "apache license version 2", 2),
-    Notice("bsd", "under the bsd license", 2),
-    Notice("gpl-2", "gnu general public license version 2", 3),
-    Notice("gpl-3", "gnu general public license version 3", 3),
-    Notice("lgpl", "gnu lesser general public license", 3),
-    Notice("agpl", "gnu affero general public license", 3),
-    Notice("mpl-2", "mozilla public license version 2", 3),
+    Notice("mit", "under the mit license", 2, ("mit",)),
+    Notice("apache-2", "apache license version 2", 2, ("2",)),
+    Notice("bsd", "under the bsd license", 2, ("bsd",)),
+    Notice("bsd", "under the bsd 2 license", 2, ("bsd", "2")),
+    Notice("bsd", "under the bsd 3 license", 2, ("bsd", "3")),
+    Notice("gpl-2", "gnu general public license version 2", 3, ("gnu", "2")),
+    Notice("gpl-3", "gnu general public license version 3", 3, ("gnu", "3")),
+    Notice("lgpl", "gnu lesser general public license", 3, ("gnu",)),
+    Notice("agpl", "gnu affero general public license", 3, ("gnu",)),
+    Notice("mpl-2", "mozilla public license version 2", 3, ("2",)),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("cc-by-sa", "cc by sa", 0),
     Notice("cc-by-nd", "cc by nd", 0),
-    Notice("cc0", "creative commons zero", 2),
+    Notice("cc0", "creative commons zero", 2, ("zero",)),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 5),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 5),
 )
@@ -67,7 +74,13 @@ def seeds(notice: Notice) -> list[tuple[int, bytes]]:
 
 
 def _pattern(notice: Notice):
-    return regex.compile(rb"(?be)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (notice.phrase.encode(), notice.errors))
+    parts = [(fixed, " ".join(words).encode()) for fixed, words in groupby(notice.phrase.split(), notice.fixed.__contains__)]
+    return regex.compile(rb"(?be)(?<![^ ])%s(?![^ ])" % b" ".join(
+        part if fixed else rb"(?:%s){e<=%d}" % (part, notice.errors) for fixed, part in parts))
+
+
+def _numbers(words: bytes) -> list[bytes]:
+    return [w for w in words.split() if w.isdigit()]
 
 
 def _places(text: bytes, part: bytes):
@@ -96,6 +109,8 @@ def find_fuzzy(text: bytes, prepared) -> list[tuple]:
                 done.add(begin)
                 if m := pattern.search(text, begin, min(len(text), begin + size + 2 * notice.errors + 1)):
                     errors = sum(m.fuzzy_counts)
+                    if errors > notice.errors or notice.fixed and _numbers(m[0]) != _numbers(notice.phrase.encode()):
+                        continue
                     found.append((errors / size, m.start(), m.end(), notice.label, errors))
     taken, out = [], []
     for share, a, b, label, errors in sorted(set(found)):

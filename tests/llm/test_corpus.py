@@ -44,6 +44,20 @@ def test_license_notices_with_errors(spark):
     assert not any(found[2:])
 
 
+@pytest.mark.parametrize("text, label", [
+    ("under the MPL license", None), ("under the ISC license", None), ("under the PSF license", None), ("under the OSL license", None),
+    ("under the MIT-0 license", None), ("Apache License, Version 1.1", None), ("Apache License, Version 1.2", None),
+    ("GNU General Public License version 1", None), ("Mozilla Public License, version 1.1", None), ("Creative Commons here", None),
+    ("undr the MIT licence", "mit"), ("under teh BSD license", "bsd"), ("under the BSD-3 licence", "bsd"), ("Apache Licence, Verson 2.0", "apache-2"),
+    ("Apahce License, Version 2.0", "apache-2"), ("GNU Genral Public Licence version 3", "gpl-3"), ("GNU Lesser Genral Public License", "lgpl"),
+    ("Mozila Public License, version 2.0", "mpl-2"), ("Creative Comons Zero", "cc0"), ("Creative Commons Attribution-Share Alike", "cc-by-sa")])
+def test_errors_never_name_another_license(text, label):
+    """The misspelt notices are made up for the test."""
+    line = b" %s " % b" ".join(f"released {text} today".encode().translate(licenses.WORD_BYTES).split())
+    found = licenses.find_fuzzy(line, [(x, licenses.seeds(x), licenses._pattern(x)) for x in licenses.FUZZY_NOTICES])
+    assert [m[0] for m in found] == ([label] if label else [])
+
+
 def test_contamination_against_brute_force(spark):
     items = [prose(100 + i, 30) for i in range(8)] + ["ka lo zz", None, ""]
     docs = [prose(i, 40) + " " + " ".join((items[i % 8]).split()[i:i + 8 + i % 5]) + " " + prose(i + 50, 20) for i in range(12)]
