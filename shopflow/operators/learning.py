@@ -12,10 +12,15 @@ from shopflow.session import ensure_checkpoint_dir
 from shopflow.sources.store import Store
 
 
+def in_catalog(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows whose product_id is still in the catalog."""
+    return rows.join(store.product.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+
+
 def purchases(store: Store) -> DataFrame:
-    """(customer, product_id, units): units each customer (e-mail ignoring case) ordered."""
+    """(customer, product_id, units): units each customer (e-mail ignoring case) ordered of products in the catalog."""
     orders = store.shop_order.select(F.col("id").alias("order_id"), email_key(F.col("email")).alias("customer"))
-    return (store.order_line.join(orders, "order_id")
+    return (in_catalog(store.order_line, store).join(orders, "order_id")
             .groupBy("customer", "product_id")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units")))
 
@@ -60,7 +65,7 @@ def weekly_units(store: Store) -> DataFrame:
 
 
 def demand_forecast(store: Store, horizon: int = 4) -> DataFrame:
-    """Forecast ordered units per product for the ``horizon`` weeks after the last week on record.
+    """Forecast ordered units per product in the catalog for the ``horizon`` weeks after the last week on record.
 
     Each product's history runs from its first ordered week to the last week
     of the whole store, with missing weeks counted as 0.  A least-squares line
@@ -74,9 +79,9 @@ def demand_forecast(store: Store, horizon: int = 4) -> DataFrame:
         return weekly.sparkSession.createDataFrame(
             [], "product_id BIGINT, week_start DATE, horizon INT, forecast_units DOUBLE, weeks INT")
     last_col = F.lit(last).cast("date")
-    per = weekly.groupBy("product_id").agg(F.min("week_start").alias("first"),
-                                           F.sum("units").alias("sy"),
-                                           F.collect_list(F.struct("week_start", "units")).alias("_obs"))
+    per = in_catalog(weekly, store).groupBy("product_id").agg(
+        F.min("week_start").alias("first"), F.sum("units").alias("sy"),
+        F.collect_list(F.struct("week_start", "units")).alias("_obs"))
     n = (F.datediff(last_col, F.col("first")) / 7 + 1).cast("double")
     st = n * (n - 1) / 2
     stt = (n - 1) * n * (2 * n - 1) / 6

@@ -143,3 +143,12 @@ def test_recommendations_beat_random_on_held_out_orders(spark, medium):
     n_items = bought.select("product_id").distinct().count()
     expected_random = held.count() * 10 / n_items
     assert hits > 3 * expected_random
+
+
+def test_products_outside_the_catalog_are_left_out(spark, small):
+    store = read_store(spark, small)
+    smaller = store.with_tables(product=store.product.where("id % 2 = 0"))
+    every, kept = learning.demand_forecast(store), learning.demand_forecast(smaller)
+    assert sorted(kept.collect()) == sorted(every.where("product_id % 2 = 0").collect())
+    products = {r[0] for r in learning.product_recommendations(smaller).select("product_id").distinct().collect()}
+    assert products and all(p % 2 == 0 for p in products)
