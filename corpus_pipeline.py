@@ -20,20 +20,26 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.withColumn("_score", model.score(F.col("text"))).where(F.col("_score") >= 0.3).drop("_score")
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the ``rejected`` (doc_id, text_hash): another text with the same doc_id stays."""
+    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group.
 
-    Rows without a doc_id stay, as do all rows that share a kept doc_id.
+    Rows without a doc_id stay, as do all rows of a group that share its kept doc_id.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, bits=3)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    groups = simhash.near_duplicates(hashed, shingle_words=3, bits=3, carry=("text_hash",))
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where(F.col("n_hit") > 0).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, found.where(F.col("n_hit") > 0))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

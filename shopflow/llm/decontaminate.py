@@ -71,7 +71,7 @@ def _covered(ranges: Column) -> Column:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, n_words, n_hit and item_ids.
+    """For each row of ``docs`` (doc_id, text): doc_id, text_hash, n_words, n_hit and item_ids.
 
     n_hit counts the words inside any window that also stands in ``benchmark``
     (item_id, text); item_ids lists the items with such a window, sorted as
@@ -99,7 +99,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     counted = docs.select(*key, word_count(F.col("text")).alias("n_words"))
     return _null_safe(counted, hits, key, "left").select(
-        "doc_id", "n_words", F.coalesce(_covered(F.col("ranges")), F.lit(0).cast("long")).alias("n_hit"),
+        *key, "n_words", F.coalesce(_covered(F.col("ranges")), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 

@@ -137,13 +137,13 @@ def fingerprint_links(fingerprints: DataFrame, bits: int = 3, block: int = 4096)
             .mapInPandas(_links(bits), "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, bits: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, bits: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that can be reached over links of at
-    most ``bits`` differing bits.
+    most ``bits`` differing bits.  The columns ``carry`` of ``docs`` follow.
     """
-    prints = cut(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")))
+    prints = cut(docs.select("doc_id", *carry, simhash(F.col("text"), shingle_words).alias("fp")))
     nodes = cut(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(fingerprint_links(nodes.select("fp"), bits)).withColumnRenamed("node", "fp")
     linked = nodes.join(groups, "fp")
@@ -151,4 +151,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, bits: int = 3) -> D
     labels = cut(linked.join(smallest, "cluster").select("fp", "smallest"))
     known = nodes.join(labels, "fp", "left").select("fp", F.coalesce("smallest", "first_id").alias("component_id"))
     return prints.join(cut(known), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", *carry)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopflow.llm import bpe_count, decontaminate, licenses, ngram_lm, packing, pii, quality, queries, rules, secrets, simhash
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun") for b in ("ra", "ne", "vo", "pil", "dor", "gat")]
@@ -111,6 +112,17 @@ def test_near_duplicates_of_odd_rows(spark):
     assert found[1]["component_id"] == 0 and found[2]["fingerprint"] == "0" * 16 and found[4]["component_id"] == 2
 
 
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark, tmp_path):
+    copied, passage, other, last = prose(11, 300), prose(12, 40), prose(13, 300), prose(14, 300)
+    rows = [(1, copied), (2, copied), (2, other), (3, passage), (3, last), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    one_each = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in one_each.collect()} == {*rows} - {(2, copied)}
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(clean.collect()) == sorted([(1, copied), (2, copied), (2, other), (3, last)])
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [prose(i, 5 + 37 * i) for i in range(60)] + ODD_TEXTS
     packed = packing.pack_documents(table(spark, texts), VOCABULARY, 256, keep_ids=True).toPandas()
