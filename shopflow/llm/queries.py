@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe_count, decontaminate, licenses, ngram_lm, packing, pii, quality, rules, secrets, simhash
+from shopflow.llm import (bpe_count, decontaminate, divergence, hard_negatives, licenses, mixing, ngram_lm, packing, pii,
+                          quality, rules, secrets, simhash)
 
 VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -129,3 +130,25 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return (_table(spark, folder, "documents")
             .select("doc_id", bpe_count.token_counts(spark, F.col("text"), vocabulary_path()).alias("c"))
             .select("doc_id", "c.*").withColumn("over_limit", F.col("n_tokens") > 512))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence between the sources of each language, and the 200 terms that mark each source."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for a hundredth of the vectors, against all of them.
+
+    Every seventh vec_id takes the next label, so some rows are mislabelled as
+    in a real collection.
+    """
+    anchor_label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = hard_negatives.prepared(_table(spark, folder, "embeddings"), anchor_label)
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    mix = mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
