@@ -198,7 +198,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, stre
               .agg(F.array_sort(F.collect_list(F.struct("source", F.coalesce("words", F.lit(0)).alias("words")))).alias("s"))
               .join(kept.groupBy("lang").agg(F.count("*").alias("kinds")), "lang", "left")
               .select("lang", "kinds", F.col("s.source").alias("names"), F.col("s.words").alias("totals")))
-    judged = cut(kept.join(listed, "lang").select(
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # so that one language fills many tasks
+    judged = cut(kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).join(
+        listed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))), ["lang", "slice"]).select(
         "lang", "term", "total", "kinds", "names", "totals", F.col("held.n").alias("n"),
         F.transform("held", lambda h: F.array_position("names", h["source"])).alias("at"))
         .mapInArrow(lambda b: _judged(b, top), JUDGED))
