@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.text_bytes import changes, joined, packed, runs, stretches
 from shopflow.operators.lineage import cut
 
 COUNTED = "lang string, source string, term string, n long, docs long"
@@ -38,14 +39,6 @@ TERM_BYTES[:65] = TERM_BYTES[91:97] = TERM_BYTES[123:128] = 0
 TERM_BYTES[65:91] += 32
 
 
-def packed(characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The up to 8 bytes from each start as one number that sorts like the bytes."""
-    rows = np.lib.stride_tricks.sliding_window_view(characters, 8)[starts]
-    words = rows.view(">u8").ravel().astype(np.uint64)
-    unused = (64 - 8 * lengths).astype(np.uint64)
-    return words >> unused << unused
-
-
 def radix_order(words: list[np.ndarray]) -> np.ndarray:
     """Stable order by 64-bit ``words``, the first deciding most, one 16-bit digit at a time."""
     order = np.arange(len(words[0]))
@@ -76,40 +69,24 @@ def _buckets(characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
         width *= 2
 
 
-def _changes(values: list[np.ndarray]) -> np.ndarray:
-    """Whether each place differs from the one before in any of ``values``."""
-    changed = np.zeros(len(values[0]), bool)
-    changed[:1] = True
-    for value in values:
-        changed[1:] |= value[1:] != value[:-1]
-    return changed
-
-
 def count_terms(texts: pa.Array, groups: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
     """(group, term, occurrences, texts with it) for ``texts`` that are sorted by their group number."""
-    nothing, line_end = (pa.scalar(x, pa.large_binary()) for x in (b"", b"\n"))
-    joined = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, line_end)
-    _, offsets, data = joined.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[joined.offset:joined.offset + len(joined) + 1]
-    characters = TERM_BYTES[np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]]
-    inside = np.concatenate(([False], characters != 0, [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    held_before = np.searchsorted(starts, offsets - offsets[0])
-    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(held_before))
+    data, offsets = joined(texts)
+    characters = TERM_BYTES[data]
+    starts, lengths, text_of = runs(characters != 0, offsets)
     characters = np.concatenate((characters, np.zeros(16, np.uint8)))
     for at, keys in _buckets(characters, starts, lengths):
         if not len(at):
             continue
         text, group = text_of[at], groups[text_of[at]]
-        new_run = _changes([*keys, group])
-        runs = np.flatnonzero(new_run)
-        first, size = starts[at[runs]], lengths[at[runs]]
+        new_run = changes([*keys, group])
+        begin = np.flatnonzero(new_run)
+        first, size = starts[at[begin]], lengths[at[begin]]
         ends = np.concatenate(([0], np.cumsum(size)))
         held = characters[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
-        terms = pa.LargeStringArray.from_buffers(len(runs), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(held))
-        yield (group[runs], terms.cast(pa.string()), np.diff(runs, append=len(at)),
-               np.add.reduceat((new_run | _changes([text])).astype(np.int64), runs))
+        terms = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(held))
+        yield (group[begin], terms.cast(pa.string()), np.diff(begin, append=len(at)),
+               np.add.reduceat((new_run | changes([text])).astype(np.int64), begin))
 
 
 def _counted(batches: Iterator[pa.RecordBatch], stretch_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -118,10 +95,8 @@ def _counted(batches: Iterator[pa.RecordBatch], stretch_bytes: int) -> Iterator[
         order = np.argsort(group.indices.to_numpy(), kind="stable")
         batch = batch.take(pa.array(order))
         groups, sizes = group.indices.to_numpy()[order], pc.binary_length(batch["text"]).to_numpy()
-        stretch = (np.cumsum(sizes, dtype=np.int64) - sizes) // stretch_bytes
-        cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)), len(batch)]
         first = np.searchsorted(groups, np.arange(len(group.dictionary)))
-        for a, b in zip(cuts, cuts[1:]):
+        for a, b in stretches(sizes, stretch_bytes):
             for of, terms, n, docs in count_terms(batch["text"].slice(a, b - a), groups[a:b]):
                 row = pa.array(first[of])
                 yield pa.RecordBatch.from_arrays(

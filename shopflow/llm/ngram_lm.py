@@ -5,254 +5,164 @@ count(previous) where the pair is known, else ``discount`` times the word's
 share of the corpus.  A text's own occurrences of a pair are taken out of the
 counts first, so a text that repeats itself does not vouch for itself.
 
-All words and pairs of all texts are counted.  The texts are stored once as
-word codes: up to ``common`` frequent words have small numbers and a counts
-table small enough to broadcast, the others are negative hashes.  A sample
-settles which words those are, which has no effect on the scores.  Each text's
-distinct pairs meet their corpus total in one partition: that of the pair if
-both words are common, else that of its rare word, where all of the word's
-pairs add up to its count.  Pairs that stand in a large share of the texts
-would overload one partition, so their totals are summed beforehand; which
-pairs those are is guessed from a sample and has no effect on the scores.
+All words and pairs of all texts are counted.  Texts are kept in stretches of
+some megabytes.  Every stretch sends its distinct words and pairs, as sorted
+64-bit hashes with their counts, to the partitions of the counts table.  Each
+partition adds up its hashes and answers every stretch in the order in which it
+asked, and the stretch scores its texts.  A pair takes part once for each
+stretch, however many texts hold it, so frequent pairs overload no partition.
 
 Words are runs of characters other than ASCII blanks with A-Z lower-cased.  A
 text without words (null or empty) has 0 words and a null score.  Repeated
-rows are scored and counted once each.
+rows are scored and counted once each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.session import new_work_dir
-
-LOW = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-END = -1
-SAMPLED_TEXTS = 16_384
-WIDESPREAD = 1_600
-# Python's share of an executor is small: tables of words are emptied, and pairs handed on, at these sizes.
-HELD_WORDS = 65_536
-TEXTS_AT_ONCE = 512
-
-
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").translate(LOW).split()
-
-
-def rare_code(word: bytes) -> int:
-    """A negative hash, which stands for a word outside the common ones."""
-    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
-
-
-def _word_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def table() -> pd.DataFrame:
-        return pd.DataFrame({"code": np.fromiter(map(rare_code, totals), np.int64, len(totals)),
-                             "n": np.fromiter(totals.values(), np.int64, len(totals))})
-
-    totals: Counter[bytes] = Counter()
-    for frame in frames:
-        for text in frame["text"]:
-            totals.update(_words(text))
-            if len(totals) > HELD_WORDS:
-                yield table()
-                totals.clear()
-    yield table()
-
-
-def _sampled(texts: DataFrame) -> DataFrame:
-    return texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
-
-
-def common_words(docs: DataFrame, most: int) -> dict[int, int]:
-    """Numbers from 0 for the hashes of the ``most`` frequent words of a sample of texts."""
-    counted = (_sampled(docs.select("text")).mapInPandas(_word_totals, "code long, n long")
-               .groupBy("code").agg(F.sum("n").alias("n")))
-    return {r["code"]: i for i, r in enumerate(counted.orderBy(F.desc("n"), "code").limit(most).collect())}
-
-
-def _common_word_totals(texts: DataFrame, common: int) -> np.ndarray:
-    """How often each of the ``common`` numbered words stands in all texts."""
-
-    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(common, np.int64)
-        for frame in frames:
-            for words in frame["words"]:
-                np.add.at(n, words[words >= 0], 1)
-        yield pd.DataFrame({"word": np.flatnonzero(n), "n": n[n > 0]})
-
-    counts = np.zeros(common, np.int64)
-    for r in texts.select("words").mapInPandas(totals, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        counts[r["word"]] = r["n"]
-    return counts
-
-
-def word_codes(text: Column, common: dict[int, int]) -> Column:
-    """The words of a text: numbers from 0 for the ``common`` ones, given by their hashes, else the hash."""
-
-    @F.pandas_udf("array<long>")
-    def codes(texts: pd.Series) -> pd.Series:
-        known: dict[bytes, int] = {}
-        out = []
-        for text in texts:
-            words = _words(text)
-            if len(known) > HELD_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    code = rare_code(w)
-                    known[w] = common.get(code, code)
-            out.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-        return pd.Series(out)
-
-    return codes(text)
-
-
-def common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring common words, as first << 16 | second, with their counts."""
-    first, second = words[:-1], words[1:]
-    both = (first >= 0) & (second >= 0)
-    return np.unique(first[both] << 16 | second[both], return_counts=True)
-
-
-def _places(found: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the values that both hold stand in each; ``pairs`` is sorted and may be long."""
-    at = np.searchsorted(pairs, found)
-    here = np.flatnonzero(at < len(pairs))
-    here = here[pairs[at[here]] == found[here]]
-    return here, at[here]
-
-
-def rare_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs with a rare word, once for each: that word, its neighbour and side, count.
-
-    The second is twice the neighbour's code, plus 1 if the rare word leads; 48 bits of a hash are
-    enough to tell one word's neighbours apart.  The end of the text follows its last word, so the
-    pairs a word leads add up to its count.
-    """
-    first, second = words, np.append(words[1:], END)[:len(words)]
-    leads, follows = first < 0, (second < 0) & (second != END)
-    rare, other = np.append(first[leads], second[follows]), np.append(second[leads], first[follows])
-    other = np.where(other < END, other >> 16, other) << 1
-    other[:leads.sum()] |= 1
-    order = np.lexsort((other, rare))
-    rare, other = rare[order], other[order]
-    new = np.ones(len(rare), bool)
-    new[1:] = (rare[1:] != rare[:-1]) | (other[1:] != other[:-1])
-    at = np.flatnonzero(new)
-    return rare[at], other[at], np.diff(np.append(at, len(rare)))
-
-
-def _as_rows(texts: DataFrame, pairs: Callable[[np.ndarray], tuple[np.ndarray, ...]], *names: str) -> DataFrame:
-    """One row for each distinct pair that ``pairs`` finds in a text: the text's ``row`` and the columns ``names``."""
-
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), TEXTS_AT_ONCE):
-                part = frame.iloc[start:start + TEXTS_AT_ONCE]
-                found = [pairs(words) for words in part["words"]]
-                columns = dict(zip(names, map(np.concatenate, zip(*found))))
-                yield pd.DataFrame({"row": np.repeat(part["row"].to_numpy(), [len(f[0]) for f in found]), **columns})
-
-    return texts.select("row", "words").mapInPandas(rows, ", ".join(f"{name} long" for name in ("row", *names)))
-
-
-def widespread_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs in over one in ``WIDESPREAD`` texts of a sample, sorted, with their totals over all texts.
-
-    There are at most ``WIDESPREAD`` times as many of them as an average text has pairs.
-    """
-
-    @F.pandas_udf("array<long>")
-    def codes(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: common_pairs(w)[0])
-
-    spread = _sampled(texts).select(F.explode(codes("words")).alias("pair")).groupBy("pair").count().where(F.col("count") > SAMPLED_TEXTS // WIDESPREAD)
-    pairs = np.sort(spread.select("pair").toPandas()["pair"].to_numpy(np.int64))
-
-    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            n = np.zeros(len(pairs), np.int64)
-            for words in frame["words"]:
-                found, counts = common_pairs(words)
-                here, there = _places(found, pairs)
-                n[there] += counts[here]
-            yield pd.DataFrame({"pair": pairs[n > 0], "n": n[n > 0]})
-
-    if not len(pairs):
-        return pairs, pairs
-    summed = texts.select("words").mapInPandas(totals, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    total = {r["pair"]: r["n"] for r in summed.collect()}
-    return pairs, np.array([total[p] for p in pairs.tolist()], np.int64)
-
-
-def score_texts(docs: DataFrame, common: int = 65_536, discount: float = 0.4) -> DataFrame:
+from shopflow.llm.text_bytes import changes, joined, packed, runs, stretches
+from shopflow.operators.lineage import cut
+
+LOW = np.arange(256, dtype=np.uint8)
+LOW[65:91] += 32
+BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
+ODD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
+MESSAGE = "stretch long, part long, n long, hashes binary, counts binary"
+ANSWER = "stretch long, part long, n long, totals binary"
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread each bit of 64-bit numbers over all bits, one to one (Steele et al. 2014)."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
+    return x ^ x >> np.uint64(31)
+
+
+def compressed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with their equal high bytes next to each other, which compress well."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def restored(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.uint64)
+
+
+class Stretch:
+    """Hashes of the words and neighbouring pairs of some texts, with the text and place of each."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        starts, lengths, self.text_of = runs(~BLANK[data], offsets)
+        characters = np.concatenate((LOW[data], np.zeros(8, np.uint8)))
+        self.words = lengths.astype(np.uint64)
+        at, done = np.arange(len(starts)), 0
+        while len(at):
+            part = packed(characters, starts[at] + done, np.minimum(lengths[at] - done, 8))
+            self.words[at] = mixed(self.words[at] * ODD + part)
+            done += 8
+            at = at[lengths[at] > done]
+        self.first = np.flatnonzero(self.text_of[1:] == self.text_of[:-1])
+        self.pairs = mixed(self.words[self.first] * ODD + self.words[self.first + 1])
+
+
+def _cuts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Where sorted ``hashes`` pass from one part of the counts table to the next."""
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    return np.concatenate(([0], np.searchsorted(hashes, bounds), [len(hashes)]))
+
+
+def _stretched(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pc.fill_null(batch["text"], "")
+        for a, b in stretches(pc.binary_length(texts).to_numpy(), most_bytes):
+            data, offsets = joined(texts.slice(a, b - a))
+            words = np.count_nonzero(~BLANK[data[:-1]] & BLANK[data[1:]])  # each word ends before a blank
+            ids = pa.ListArray.from_arrays([0, b - a], batch["doc_id"].slice(a, b - a))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([offsets]), pa.array([pa.compress(data, "zstd", asbytes=True)]), pa.array([words])],
+                ["doc_ids", "offsets", "text", "words"])
+
+
+def _read(row: dict) -> Stretch:
+    offsets = np.array(row["offsets"])
+    return Stretch(np.frombuffer(pa.decompress(row["text"], int(offsets[-1]), "zstd"), np.uint8), offsets)
+
+
+def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """For each part of the counts table, the distinct hashes of a stretch: words first, then pairs."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            stretch = _read(row)
+            kinds = [np.unique(x, return_counts=True) for x in (stretch.words, stretch.pairs)]
+            cuts = [_cuts(hashes, parts) for hashes, _ in kinds]
+            messages = []
+            for part in range(parts):
+                hashes, counts = (np.concatenate([kind[i][c[part]:c[part + 1]] for kind, c in zip(kinds, cuts)]) for i in (0, 1))
+                steps = np.diff(hashes, prepend=np.uint64(0))
+                messages.append((row["stretch"], part, len(hashes), compressed(steps), compressed(counts)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*messages)], ["stretch", "part", "n", "hashes", "counts"])
+
+
+def _answered(messages: pa.Table) -> pa.Table:
+    """Totals over all stretches, in the order in which each stretch asked."""
+    sizes = messages["n"].to_numpy()
+    hashes = np.concatenate([np.cumsum(restored(m.as_py(), n), dtype=np.uint64) for m, n in zip(messages["hashes"], sizes)])
+    counts = np.concatenate([restored(m.as_py(), n) for m, n in zip(messages["counts"], sizes)])
+    order = np.argsort(hashes)
+    new = changes([hashes[order]])
+    totals = np.empty(len(hashes), np.uint64)
+    totals[order] = np.add.reduceat(counts[order], np.flatnonzero(new))[np.cumsum(new) - 1] if len(order) else 0
+    answers = [compressed(x) for x in np.split(totals, np.cumsum(sizes)[:-1])]
+    return messages.select(["stretch", "part", "n"]).append_column("totals", pa.array(answers))
+
+
+def _scored(stretches: pa.Table, answers: pa.Table, parts: int, all_words: int, discount: float) -> pa.Table:
+    row = stretches.to_pylist()[0]
+    stretch, texts = _read(row), len(row["doc_ids"])
+    words, word_at = np.unique(stretch.words, return_inverse=True)
+    order = np.argsort(stretch.pairs, kind="stable")  # so equal pairs of one text stay together
+    hashes, text = stretch.pairs[order], stretch.text_of[stretch.first[order]]
+    new_pair, new_run = changes([hashes]), changes([hashes, text])
+    word_cuts, pair_cuts = _cuts(words, parts), _cuts(hashes[new_pair], parts)
+    word_totals, pair_totals = np.empty(word_cuts[-1]), np.empty(pair_cuts[-1])
+    for answer in answers.to_pylist():
+        part, totals = answer["part"], restored(answer["totals"], answer["n"])
+        of_words = word_cuts[part + 1] - word_cuts[part]
+        word_totals[word_cuts[part]:word_cuts[part + 1]] = totals[:of_words]
+        pair_totals[pair_cuts[part]:pair_cuts[part + 1]] = totals[of_words:]
+
+    at = np.flatnonzero(new_run)
+    n, first = np.diff(at, append=len(order)), stretch.first[order[at]]
+    others = pair_totals[(np.cumsum(new_pair) - 1)[at]] - n
+    known = others > 0
+    seen = np.maximum(word_totals[word_at[np.where(known, first, first + 1)]] - n, 1)
+    scores = n * np.log(np.where(known, others / seen, discount * seen / all_words))
+    sums = np.bincount(text[at], scores, texts)
+    n_words = np.bincount(stretch.text_of, minlength=texts)
+    mean = pa.array(sums / np.maximum(n_words - 1, 1), mask=n_words < 2)
+    return pa.table({"doc_id": pc.list_flatten(stretches["doc_ids"]), "n_words": pa.array(n_words, pa.int64()), "log_score": mean})
+
+
+def score_texts(docs: DataFrame, discount: float = 0.4, stretch_bytes: int = 1 << 23) -> DataFrame:
     """(doc_id, n_words, log_score) for each row of ``docs`` (doc_id, text).
 
     log_score is the mean natural logarithm of the scores of all words but the
-    first; null for fewer than two words.  ``common`` is at most 65,536.
+    first; null for fewer than two words.
     """
-    if common > 1 << 16:
-        raise ValueError("a pair of common words has 16 bits for each")
-    spark = docs.sparkSession
-    out = new_work_dir(spark, "word-pairs")
-    ids = common_words(docs, common)
-    (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(F.col("text"), ids).alias("words"))
-     .write.option("compression", "zstd").parquet(out))
-    texts = spark.read.parquet(out)
-    top_counts = _common_word_totals(texts, len(ids))
-    all_words = texts.agg(F.sum(F.size("words"))).first()[0] or 1
-    spread, spread_totals = widespread_pairs(texts)
-
-    @F.pandas_udf("double")
-    def widespread_score(words: pd.Series) -> pd.Series:
-        sums = []
-        for codes in words:
-            pairs, n = common_pairs(codes)
-            here, there = _places(pairs, spread)
-            others = spread_totals[there] - n[here]
-            here, there, others = here[others > 0], there[others > 0], others[others > 0]
-            sums.append(float(n[here] @ np.log(others / (top_counts[spread[there] >> 16] - n[here]))))
-        return pd.Series(sums, dtype=float)
-
-    def other_common_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those that ``widespread_score`` leaves: too few texts have them, or no other one."""
-        pairs, n = common_pairs(words)
-        here, there = _places(pairs, spread)
-        scored = here[spread_totals[there] > n[here]]
-        return np.delete(pairs, scored), np.delete(n, scored)
-
-    def log_score(seen: Column) -> Column:
-        """Of ``n`` equal pairs; ``seen`` counts the first word if other rows have the pair, else the second."""
-        rest = F.greatest(seen - F.col("n"), F.lit(1))
-        return F.col("n") * F.when(F.col("others") > 0, F.log(F.col("others") / rest)).otherwise(
-            F.log(F.lit(discount) * rest / F.lit(all_words)))
-
-    def others(*pair: str) -> Column:
-        return F.sum("n").over(Window.partitionBy(*pair)) - F.col("n")
-
-    known = F.broadcast(spark.createDataFrame(
-        pd.DataFrame({"word": np.arange(len(ids)), "known": top_counts}), "word long, known long"))
-    near = (_as_rows(texts, other_common_pairs, "pair", "n").withColumn("others", others("pair"))
-            .withColumn("word", F.when(F.col("others") > 0, F.shiftright("pair", 16)).otherwise(F.col("pair").bitwiseAND(0xFFFF)))
-            .join(known, "word").select("row", log_score(F.col("known")).alias("log_sum")))
-    leads = F.col("side").bitwiseAND(1) == 1
-    far = (_as_rows(texts, rare_pairs, "rare", "side", "n")
-           # first by the word alone: its partitions then also hold each of its pairs whole
-           .withColumn("total", F.sum(F.when(leads, F.col("n"))).over(Window.partitionBy("rare")))
-           .withColumn("others", others("rare", "side")).withColumn("other", F.shiftright("side", 1)))
-    # a pair of two rare words is in both partitions and counts in that of the word its score needs
-    needs_rare = leads == (F.col("others") > 0)
-    far = (far.where((F.col("other") != END) & (needs_rare | (F.col("other") >= 0)))
-           .join(known, (F.col("other") == F.col("word")) & ~needs_rare, "left")
-           .select("row", log_score(F.when(needs_rare, F.col("total")).otherwise(F.col("known"))).alias("log_sum")))
-    whole = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), widespread_score("words").alias("log_sum"))
-    return (whole.unionByName(near.unionByName(far), allowMissingColumns=True).groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
-            .select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("log_sum") / (F.col("n_words") - 1)).alias("log_score")))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kept = cut(docs.select("doc_id", "text").mapInArrow(
+        lambda b: _stretched(b, stretch_bytes), f"doc_ids array<{id_type}>, offsets array<long>, text binary, words long")
+        .withColumn("stretch", F.monotonically_increasing_id()))
+    all_words = kept.agg(F.sum("words")).first()[0] or 1
+    answers = (kept.select("stretch", "offsets", "text").mapInArrow(lambda b: _asked(b, parts), MESSAGE)
+               .groupBy("part").applyInArrow(_answered, ANSWER))
+    return kept.groupBy("stretch").cogroup(answers.groupBy("stretch")).applyInArrow(
+        lambda left, right: _scored(left, right, parts, all_words, discount), f"doc_id {id_type}, n_words long, log_score double")

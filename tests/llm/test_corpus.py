@@ -187,10 +187,10 @@ def test_short_random_keys_among_ordinary_runs(spark):
     assert sum(i >= len(keys) for i in found) <= 0.01 * len(found)
 
 
-@pytest.mark.parametrize("common", [0, 9, 1000])
-def test_scores_against_brute_force(spark, common):
+@pytest.mark.parametrize("stretch_bytes", [1, 1000, 1 << 23])
+def test_scores_against_brute_force(spark, stretch_bytes):
     """Some words are common, some not; "in the" stands in most texts, others in one."""
-    texts = [f"In the {prose(i, 30)} w{i} w{i % 7} W{i} in the" for i in range(60)] + ODD_TEXTS
+    texts = [f"In the {prose(i, 30)} w{i} w{i % 7} W{i} in the {'x' * i}\0 {'x' * i}" for i in range(60)] + ODD_TEXTS
     docs = table(spark, texts)
     split = [(t or "").lower().encode().split() for t in texts + texts[-1:]]
     words = Counter(w for t in split for w in t)
@@ -202,7 +202,7 @@ def test_scores_against_brute_force(spark, common):
             others = pairs[a, b] - n
             score += n * math.log(others / (words[a] - n) if others else 0.4 * max(words[b] - n, 1) / words.total())
         expected.append((min(i, len(texts) - 1), len(t), round(score / (len(t) - 1), 9) if len(t) > 1 else None))
-    got = [(r["doc_id"], r["n_words"], r["log_score"] and round(r["log_score"], 9)) for r in ngram_lm.score_texts(docs, common).collect()]
+    got = [(r["doc_id"], r["n_words"], r["log_score"] and round(r["log_score"], 9)) for r in ngram_lm.score_texts(docs, stretch_bytes=stretch_bytes).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
