@@ -21,6 +21,7 @@ import random
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import pandas as pd
 from pyspark import SparkFiles
@@ -40,10 +41,12 @@ class TokenEncoder:
 
     Byte-level vocabularies whose ids follow the order of their merges, with the
     usual word pattern, have the same ids in ``tiktoken``, which encodes several
-    times faster.  Any other file is left to ``tokenizers``.
+    times faster.  Any other file, and any text that ``tiktoken`` cannot take, is
+    left to ``tokenizers``.
     """
 
     def __init__(self, path: str):
+        self.path, self.fast = path, None
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, merges = spec["model"]["vocab"], spec["model"].get("merges", [])
@@ -57,13 +60,21 @@ class TokenEncoder:
             of_symbol = {c: b for b, c in enumerate(byte_symbols())}
             special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
             ranks = {bytes(map(of_symbol.__getitem__, k)): v for k, v in vocab.items() if k not in special}
-            encoding = tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
-            self.encode = lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
-        else:
-            from tokenizers import Tokenizer
+            self.fast = tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
 
-            tokenizer = Tokenizer.from_file(path)
-            self.encode = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    @cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return array("I", self.fast.encode(text, allowed_special="all")).tobytes()
+            except ValueError:  # a run of about a million blanks is too long for its pattern engine
+                pass
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def cut_pieces(ids: bytes, size: int, keep_ids: bool) -> list[tuple]:
