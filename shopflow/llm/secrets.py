@@ -18,18 +18,19 @@ false-discovery control (Benjamini and Hochberg) over all runs of the corpus.
 Short runs carry less evidence, so control is separate for each band of
 lengths.  The p-values enter as a histogram of fixed size.
 
-Positions are code points, the end exclusive.  A null text counts as empty.
+Positions are code points, the end exclusive.  A null text counts as empty;
+repeated rows each get their own result, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ASSIGNMENT_NAME = r"(?i)(password|passwd|secret|token|api_?key)"
 ASSIGNED = r"""(?i)^(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}$"""
 #: A run that is long enough starts where any run starts, so only those are matched.
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -65,22 +66,48 @@ STEPS = 300
 KINDS = ("assign", "access", "hex", "random")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(values: Column) -> Column:
+    """An array cut into about as many pieces as each piece is long."""
+    return let(values, lambda v: let(F.ceil(F.sqrt(F.size(v))).cast("int"), lambda size: F.when(F.size(v) > 0, F.transform(
+        F.sequence(F.lit(1), F.size(v), size), lambda i: F.slice(v, i, size))).otherwise(F.array(v))))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The number, from 0 on, that ``step`` has reached before each of ``values``.
+
+    Appending to an array copies it, so the numbers are gathered block by block.
+    """
+    start = F.array().cast("array<int>")
+
+    def states(items: Column, first: Column, passed: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(items, F.struct(first.alias("at"), start.alias("out")), lambda s, x: F.struct(
+            passed(s["at"], x).alias("at"), F.array_append(s["out"], s["at"]).alias("out")))["out"]
+
+    return let(_in_blocks(values), lambda blocks: let(
+        states(blocks, F.lit(0), lambda at, block: F.aggregate(block, at, step)),
+        lambda begins: F.flatten(F.transform(blocks, lambda block, i: states(block, F.get(begins, i), step)))))
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All leftmost, non-overlapping matches as array<struct<start, end, kind, found>>.
 
     What stands between the matches gives their positions.
     """
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>").alias("out"))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")),
+                     lambda x: x["found"].isNotNull())
 
-    def step(s: Column, x: Column) -> Column:
-        start = s["at"] + F.char_length(x["before"])
-        end = start + F.coalesce(F.char_length(x["found"]), F.lit(0))
-        return F.struct(end.alias("at"), F.when(x["found"].isNull(), s["out"]).otherwise(F.array_append(
-            s["out"], F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["found"].alias("found")))).alias("out"))
+    def placed(pairs: Column) -> Column:
+        before = running(pairs, lambda at, x: at + F.char_length(x["before"]) + F.char_length(x["found"]))
+        return let(before, lambda before: F.transform(pairs, lambda x, i: let(
+            F.get(before, i) + F.char_length(x["before"]), lambda start: F.struct(
+                start.alias("start"), (start + F.char_length(x["found"])).alias("end"), F.lit(kind).alias("kind"), x["found"].alias("found")))))
 
-    return F.aggregate(pairs, state, step)["out"]
+    return let(pairs, placed)
 
 
 def _none() -> Column:
@@ -167,37 +194,65 @@ def discovery_steps(texts: DataFrame, false_discoveries: float = 0.01) -> list[i
     return [least.get(band, STEPS + 1) for band in range(len(BANDS))]
 
 
-def with_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
-    """``docs`` with array<struct<start, end, kind>> ``secrets``, sorted by start.
+def secret_spans(docs: DataFrame, false_discoveries: float = 0.01) -> Column:
+    """array<struct<start, end, kind>> of the secrets in the column ``text`` of ``docs``, sorted by start.
 
-    Random-looking runs are reported where no secret of known shape overlaps them.
+    Random-looking runs are reported where no secret of known shape overlaps
+    them.  How random they must look is settled over all rows of ``docs``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     least = F.array(*map(F.lit, discovery_steps(docs.select(text.alias("text")), false_discoveries)))
-    found = docs.withColumn("_known", known_secrets(text)).withColumn("_random", random_runs(text))
-    extra = F.filter("_random", lambda m: m["test"]["fits"] & (m["test"]["step"] >= F.get(least, m["test"]["band"]))
-                     & ~F.exists("_known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
 
     def ranked(m: Column, kind: Column) -> Column:
         rank = F.array_position(F.array(*map(F.lit, KINDS)), kind)
         return F.struct(m["start"].alias("start"), rank.alias("rank"), m["end"].alias("end"), kind.alias("kind"))
 
-    ordered = F.sort_array(F.concat(F.transform("_known", lambda m: ranked(m, m["kind"])),
-                                    F.coalesce(F.transform(extra, lambda m: ranked(m, F.lit("random"))), F.array())))
-    return found.withColumn("secrets", F.transform(ordered, lambda m: F.struct(
-        m["start"], m["end"], m["kind"]))).drop("_known", "_random")
+    passed = F.filter(random_runs(text), lambda m: m["test"]["fits"] & (m["test"]["step"] >= F.get(least, m["test"]["band"])))
+    spans = F.sort_array(F.concat(F.transform(known_secrets(text), lambda m: ranked(m, m["kind"])),
+                                  F.coalesce(F.transform(passed, lambda m: ranked(m, F.lit("random"))), F.array())))
+    return F.transform(let(spans, _apart), lambda m: F.struct(m["start"], m["end"], m["kind"]))
+
+
+def with_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
+    """``docs`` with the column ``secrets`` (see ``secret_spans``)."""
+    return docs.withColumn("secrets", secret_spans(docs, false_discoveries))
+
+
+def _apart(spans: Column) -> Column:
+    """``spans``, sorted by start, without the random ones that overlap a secret of known shape."""
+
+    def is_known(m: Column) -> Column:
+        return m["kind"] != "random"
+
+    def chosen(spans: Column) -> Column:
+        known_end = running(spans, lambda at, m: F.when(is_known(m), F.greatest(at, m["end"])).otherwise(at))
+        # the same from the end of the text, with positions negated
+        known_start = running(F.reverse(spans), lambda at, m: F.when(is_known(m), -m["start"] - 1).otherwise(at))
+        return let(F.struct(known_end.alias("end"), F.reverse(known_start).alias("start")), lambda near: F.filter(
+            spans, lambda m, i: is_known(m) | (F.get(near["end"], i) <= m["start"]) & (
+                (F.get(near["start"], i) == 0) | (-F.get(near["start"], i) - 1 >= m["end"]))))
+
+    return F.when(F.exists(spans, is_known) & F.exists(spans, lambda m: ~is_known(m)), chosen(spans)).otherwise(spans)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span (sorted by start) replaced by ``mark``; overlapping spans become one."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """``text`` with every span (sorted by start) replaced by ``mark``; overlapping spans become one.
+
+    Finding a character's place means reading the text up to it, so each block
+    of spans works on its own stretch of the text.
+    """
 
-    def step(s: Column, m: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, m["start"] - s["at"])
-        return F.struct(F.greatest(s["at"], m["end"]).alias("at"), F.when(
-            (m["start"] < s["at"]), s["parts"]).otherwise(F.array_append(F.array_append(s["parts"], gap), F.lit(mark))).alias("parts"))
+    def replaced(spans: Column) -> Column:
+        ends = running(spans, lambda at, m: F.greatest(at, m["end"]))
+        gaps = let(ends, lambda ends: F.transform(spans, lambda m, i: F.struct(F.get(ends, i).alias("from"), m["start"].alias("to"))))
+        last = F.array_max(F.transform(spans, lambda m: m["end"]))
+        return F.concat(F.array_join(F.flatten(F.transform(_in_blocks(gaps), in_stretch)), ""),
+                        let(last, lambda last: F.substring(text, last + 1, F.char_length(text))))
 
-    def joined(s: Column) -> Column:
-        return F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text)))
+    def in_stretch(gaps: Column) -> Column:
+        begin = F.get(gaps, F.lit(0))["from"]
+        stretch = F.substring(text, begin + 1, F.element_at(gaps, -1)["to"] - begin)
+        return let(F.struct(begin.alias("begin"), stretch.alias("text")), lambda s: F.transform(gaps, lambda g: F.when(
+            g["to"] < g["from"], "").otherwise(F.concat(F.substring(s["text"], g["from"] - s["begin"] + 1, g["to"] - g["from"]), F.lit(mark)))))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, state, step, joined)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(spans, replaced)).otherwise(text)
