@@ -4,18 +4,23 @@ Fixed patterns find the plain forms, which are always reported.  Looser
 patterns propose further spans (numbers without a country code, addresses
 spelled with "at" and "dot").  Four labelers vote on each span: the fixed
 pattern, a gazetteer of prefixes and endings, the words before it, and its
-neighbouring characters.  Expectation-maximisation (Dawid and Skene 1979) weighs
-the labelers by how well they agree, and a logistic classifier trained on the
-resulting probabilities decides on the proposed spans.
-
-Votes take few values, so all spans of the corpus enter the training as one
-small table of counts.  Positions are code points, the end exclusive.  A null
-text counts as empty.
+neighbouring characters.  A labeler without an opinion abstains, which says
+nothing.  Expectation-maximisation (Dawid and Skene 1979) estimates how reliable
+each labeler is from how well they agree; none is taken to be worse than chance,
+and what is expected of each weighs as much as all its votes.  A logistic
+classifier trained on the resulting probabilities decides on the proposed spans.
+Besides the votes it sees how a span is written and what stands next to it.
+
+Votes and traits take few values, so all spans of the corpus enter the training
+as one small table of counts.  Positions are code points, the end exclusive.  A
+null text counts as empty; repeated rows each get their own result; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +49,9 @@ OTHER_CUES = re.compile(r"\b(?:version|isbn|issn|order|invoice|page|section|figu
 #: Endings of mail domains, first digits of cards, and country calling codes.
 ENDINGS = frozenset("com org net edu gov io de fr es uk eu example test info".split())
 CARD_STARTS = ("4", "5", "34", "37", "6")
+#: Expected share of right votes of the pattern, the gazetteer, the words before and the characters beside a span.
+RELIABILITY = np.array([0.95, 0.6, 0.95, 0.6])
+LABELERS = len(RELIABILITY)
 CALLING_CODES = ("1", "20", "27", "3", "4", "5", "6", "7", "8", "9")
 
 
@@ -87,7 +95,14 @@ def proposed_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[i
     spans = [(0, *m.span()) for m in SPELLED_EMAIL.finditer(text)] if re.search(r"[ (\[]dot[ )\]]", text) else []
     if DIGIT.search(text):
         spans += [(3, *m.span()) for m in LOOSE_PHONE.finditer(text)]
-    return [s for s in spans if all(s[2] <= a or s[1] >= b for _, a, b in known)] if spans else []
+    if not (spans and known):
+        return spans
+    # the plain forms by start, with the furthest end so far
+    starts, ends = [], [0]
+    for _, a, b in sorted(known, key=lambda s: s[1]):
+        starts.append(a)
+        ends.append(max(ends[-1], b))
+    return [s for s in spans if ends[bisect_right(starts, s[2] - 1)] <= s[1]]
 
 
 def _gazetteer(kind: int, found: str) -> bool:
@@ -96,15 +111,23 @@ def _gazetteer(kind: int, found: str) -> bool:
     if kind == 1:
         return not found.startswith(("0.", "127.", "255."))
     digits = re.sub("[^0-9]", "", found)
+    if kind == 3 and not found.startswith("+"):
+        return digits[0] > "1" and digits[3] > "1"  # area codes and exchanges start with 2 to 9
     return digits.startswith(CARD_STARTS if kind == 2 else CALLING_CODES)
 
 
 def votes(text: str, kind: int, start: int, end: int, known: bool) -> str:
-    """One character per labeler: y for yes, n for no, - for no opinion."""
+    """One character per labeler (y for yes, n for no, - for no opinion), then the traits of the span.
+
+    The traits are its first separator and the kind of character before and after it.
+    """
     before = text[max(0, start - 40):start]
     cue = "y" if CUES[kind].search(before) else "n" if OTHER_CUES.search(before) else "-"
     apart = not (text[start - 1:start].isalnum() if start else False) and not text[end:end + 1].isalnum()
-    return ("y" if known else "-") + ("y" if _gazetteer(kind, text[start:end]) else "n") + cue + ("y" if apart else "n")
+    separator = re.search(r"[^0-9A-Za-z+]", text[start:end])
+    around = "".join("w" if c.isalnum() else " " if not c or c.isspace() else "." for c in (before[-1:], text[end:end + 1]))
+    return (("y" if known else "-") + ("y" if _gazetteer(kind, text[start:end]) else "n") + cue + ("y" if apart else "n")
+            + (separator[0] if separator else "w") + around)
 
 
 def spans_with_votes(text: str) -> list[tuple]:
@@ -131,38 +154,44 @@ class SpanModel:
 
 
 def agree(table: dict[str, int], rounds: int = 50) -> dict[str, float]:
-    """Probability of each combination of votes to be right, from the counts alone."""
-    keys = list(table)
-    n = np.array([table[k] for k in keys], float)
-    seen = np.array([[["y", "n", "-"].index(v) for v in k] for k in keys])
-    right = np.array([(1 + k.count("y")) / (2 + k.count("y") + k.count("n")) for k in keys])
+    """Probability of each combination of votes to be right, from the counts alone.
+
+    Right and wrong spans are taken to be equally likely before any vote.
+    """
+    n = np.array(list(table.values()), float)
+    said = np.array([[{"y": 1, "n": -1, "-": 0}[v] for v in votes] for votes in table])
+    reliable = np.array([RELIABILITY, RELIABILITY])  # of each labeler, on right and on wrong spans
     for _ in range(rounds):
-        chance = []
-        for p in (right, 1 - right):
-            score = np.log((n @ p + 1) / (n.sum() + 2)) * np.ones(len(keys))
-            for labeler in range(seen.shape[1]):
-                by_vote = np.bincount(seen[:, labeler], n * p, 3) + 1
-                score += np.log(by_vote / by_vote.sum())[seen[:, labeler]]
-            chance.append(score)
-        right = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -30, 30)))
-    return dict(zip(keys, right))
-
-
-def train(counts: dict[tuple[int, str], int], steps: int = 500) -> SpanModel:
+        for_right = np.where(said > 0, np.log(reliable[0] / (1 - reliable[1])), np.log((1 - reliable[0]) / reliable[1]))
+        right = 1 / (1 + np.exp(-np.where(said == 0, 0, for_right).sum(axis=1)))
+        for side, (weight, vote) in enumerate(((right * n, 1), (n - right * n, -1))):
+            agreed, spoke = weight @ (said == vote), weight @ (said != 0)
+            reliable[side] = np.clip((agreed + (spoke + 1) * RELIABILITY) / (2 * spoke + 1), 0.5, 0.99)
+    return dict(zip(table, right))
+
+
+def train(counts: dict[tuple[int, str], int], steps: int = 25) -> SpanModel:
     """Fit the labelers' reliabilities for each kind, then one classifier over all kinds."""
     if not counts:
         return SpanModel({})
     target = {}
     for kind in {k for k, _ in counts}:
-        own = {v: n for (k, v), n in counts.items() if k == kind}
+        own: dict[str, int] = {}
+        for (k, v), n in counts.items():
+            if k == kind:
+                own[v[:LABELERS]] = own.get(v[:LABELERS], 0) + n
         target |= {(kind, v): p for v, p in agree(own).items()}
-    keys = list(counts)
-    x = np.array([[k == kind for k in range(len(KINDS))] + [c == "y" for c in v] + [c == "n" for c in v] for kind, v in keys], float)
-    y, n = np.array([target[k] for k in keys]), np.sqrt([counts[k] for k in keys])
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        w += x.T @ (n * (y - 1 / (1 + np.exp(-x @ w)))) / n.sum() - 1e-3 * w
-    return SpanModel({k: float(p) for k, p in zip(keys, 1 / (1 + np.exp(-x @ w)))})
+    keys = sorted(counts)
+    traits = [{("kind", k), *((k, i, c) for i, c in enumerate(v) if c != "-" or i >= LABELERS)} for k, v in keys]
+    names = sorted(set().union(*traits), key=str)
+    x = np.array([[name in t for name in names] for t in traits], float)
+    y, n = np.array([target[k, v[:LABELERS]] for k, v in keys]), np.sqrt([counts[k] for k in keys])
+    w = np.zeros(len(names))
+    for _ in range(steps):  # Newton's method with a small penalty on the weights
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        curvature = x.T @ (x * (n * p * (1 - p))[:, None]) + 0.01 * np.eye(len(w))
+        w += np.linalg.solve(curvature, x.T @ (n * (y - p)) - 0.01 * w)
+    return SpanModel({k: float(p) for k, p in zip(keys, 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))))})
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
