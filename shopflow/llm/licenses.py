@@ -8,14 +8,18 @@ version numbers tell licences apart, so these words must stand there unchanged
 and no other number beside them.
 
 Texts are compared as words: A-Z lower-cased, everything else in ASCII that is
-not a letter or digit separates words.  A null text has no words.
+not a letter or digit separates words.  A null text has no words; repeated rows
+each get their own result; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -33,6 +37,8 @@ class Notice:
     errors: int
     #: Words of the phrase that may hold no error.
     fixed: tuple[str, ...] = ()
+    #: Names of other licences that share the phrase; it counts only in texts without them.
+    unless: tuple[str, ...] = ()
 
 
 #: Notices that are searched word for word.
@@ -59,9 +65,19 @@ FUZZY_NOTICES = (
     Notice("cc-by-sa", "cc by sa", 0),
     Notice("cc-by-nd", "cc by nd", 0),
     Notice("cc0", "creative commons zero", 2, ("zero",)),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 5),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification", 5),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 5, ("this",)),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification", 5, (),
+           ("apache software", "openssl", "php license", "apache license")),
+    # short names, and the identifiers that the head of a source file gives
+    *(Notice(f"{family}-{version}" if family == "gpl" else family, name, 0) for family in ("gpl", "lgpl", "agpl")
+      for version in (2, 3) for name in (f"{family}v{version}", f"{family} v{version}")),
+    *(Notice(label, f"spdx license identifier {name}", 1, tuple(name.split())) for label, name in (
+        ("mit", "mit"), ("apache-2", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("gpl-2", "gpl 2 0"),
+        ("gpl-3", "gpl 3 0"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"), ("agpl", "agpl 3 0"), ("mpl-2", "mpl 2 0"), ("cc0", "cc0 1 0"),
+        ("cc-by-nc", "cc by nc"), ("cc-by-sa", "cc by sa"), ("cc-by-nd", "cc by nd"))),
 )
+#: A number behind these names makes them another licence.
+ALONE = ("identifier mit",)
 
 MATCHES = "n_words long, matches array<struct<label:string,exact:boolean,first_word:long,words:int,errors:int,score:double>>"
 
@@ -75,8 +91,9 @@ def seeds(notice: Notice) -> list[tuple[int, bytes]]:
 
 def _pattern(notice: Notice):
     parts = [(fixed, " ".join(words).encode()) for fixed, words in groupby(notice.phrase.split(), notice.fixed.__contains__)]
-    return regex.compile(rb"(?be)(?<![^ ])%s(?![^ ])" % b" ".join(
-        part if fixed else rb"(?:%s){e<=%d}" % (part, notice.errors) for fixed, part in parts))
+    end = rb"(?![^ ]| [0-9])" if notice.phrase.endswith(ALONE) else rb"(?![^ ])"
+    return regex.compile(rb"(?be)(?<![^ ])%s%s" % (b" ".join(
+        part if fixed else rb"(?:%s){e<=%d}" % (part, notice.errors) for fixed, part in parts), end))
 
 
 def _numbers(words: bytes) -> list[bytes]:
@@ -90,9 +107,24 @@ def _places(text: bytes, part: bytes):
         at = text.find(part, at + 1)
 
 
+class WordPlaces:
+    """Number of the word at a place in a line of words with single spaces around them."""
+
+    def __init__(self, line: bytes):
+        self.line = line
+
+    @cached_property
+    def spaces(self) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(self.line, np.uint8) == 32)
+
+    def __getitem__(self, at: int) -> int:
+        return int(np.searchsorted(self.spaces, at)) - 1
+
+
 def find_exact(text: bytes, notices) -> list[tuple]:
     """Every place where a phrase's words stand one after another; ``text`` has single spaces around words."""
-    return [(x.label, True, text.count(b" ", 0, at), x.phrase.count(" ") + 1, 0, 1.0)
+    words = WordPlaces(text)
+    return [(x.label, True, words[at + 1], x.phrase.count(" ") + 1, 0, 1.0)
             for x in notices for at in _places(text, b" %s " % x.phrase.encode())]
 
 
@@ -101,22 +133,26 @@ def find_fuzzy(text: bytes, prepared) -> list[tuple]:
     found = []
     for notice, parts, pattern in prepared:
         size, done = len(notice.phrase), set()
+        if any(other.encode() in text for other in notice.unless):
+            continue
         for offset, part in parts:
             for at in _places(text, part):
                 begin = max(0, at - offset - notice.errors)
                 if begin in done:
                     continue
                 done.add(begin)
-                if m := pattern.search(text, begin, min(len(text), begin + size + 2 * notice.errors + 1)):
+                if m := pattern.search(text, begin, min(len(text), begin + size + 2 * notice.errors + 3)):
                     errors = sum(m.fuzzy_counts)
                     if errors > notice.errors or notice.fixed and _numbers(m[0]) != _numbers(notice.phrase.encode()):
                         continue
                     found.append((errors / size, m.start(), m.end(), notice.label, errors))
-    taken, out = [], []
+    words, out = WordPlaces(text), []
+    taken: list[tuple[int, int]] = []  # places of the notices so far, in order
     for share, a, b, label, errors in sorted(set(found)):
-        if all(b <= c or a >= d for c, d in taken):
-            taken.append((a, b))
-            out.append((label, False, text.count(b" ", 0, a) - 1, text.count(b" ", a, b) + 1, errors, 1.0 - share))
+        k = bisect(taken, (a, b))
+        if (k == 0 or taken[k - 1][1] <= a) and (k == len(taken) or taken[k][0] >= b):
+            taken.insert(k, (a, b))
+            out.append((label, False, words[a], words[b] - words[a], errors, 1.0 - share))
     return out
 
 
