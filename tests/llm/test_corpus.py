@@ -1,9 +1,11 @@
 """Corpus operators against brute force, round trips and held-out labels, on rows built here."""
 
+import hashlib
 import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -51,7 +53,11 @@ def test_license_notices_with_errors(spark):
     ("GNU General Public License version 1", None), ("Mozilla Public License, version 1.1", None), ("Creative Commons here", None),
     ("undr the MIT licence", "mit"), ("under teh BSD license", "bsd"), ("under the BSD-3 licence", "bsd"), ("Apache Licence, Verson 2.0", "apache-2"),
     ("Apahce License, Version 2.0", "apache-2"), ("GNU Genral Public Licence version 3", "gpl-3"), ("GNU Lesser Genral Public License", "lgpl"),
-    ("Mozila Public License, version 2.0", "mpl-2"), ("Creative Comons Zero", "cc0"), ("Creative Commons Attribution-Share Alike", "cc-by-sa")])
+    ("Mozila Public License, version 2.0", "mpl-2"), ("under the GPLv3", "gpl-3"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: MIT-0", None), ("SPDX-Licence-Identifier: Apache-2.0", "apache-2"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", None),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("The Apache Software License, Version 1.1. Redistribution and use in source and binary forms, with or without modification", None), ("Creative Comons Zero", "cc0"), ("Creative Commons Attribution-Share Alike", "cc-by-sa")])
 def test_errors_never_name_another_license(text, label):
     """The misspelt notices are made up for the test."""
     line = b" %s " % b" ".join(f"released {text} today".encode().translate(licenses.WORD_BYTES).split())
@@ -123,6 +129,30 @@ def test_texts_that_share_an_id_are_dropped_one_by_one(spark, tmp_path):
     assert sorted(clean.collect()) == sorted([(1, copied), (2, copied), (2, other), (3, last)])
 
 
+def test_the_whole_pipeline(spark, tmp_path):
+    """Good texts stay, once each and without secrets, whatever other columns there are.  Texts and secrets are made up."""
+    passage = prose(900, 40)
+    good = [f"{prose(i, 200)} token: abcdef{i}" for i in range(300)]
+    bad = [" ".join(w.upper() + "!!" for w in prose(i, 80).split()) for i in range(300, 400)]
+    texts = good + bad + [good[5], f"{prose(901, 200)} {passage} {prose(902, 200)}", *ODD_TEXTS]
+    rows = [(i, t, "en", "a", 1, i, 2.0, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _hash string, n_chars long, text_hash long, _score double, secrets string")
+    labels = spark.createDataFrame([(i, int(i < 300), 0) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
+    for name, df in {"documents": docs, "labels": labels, "benchmark": spark.createDataFrame([(1, passage)], "item_id long, text string")}.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+        df.limit(0).write.parquet(f"{tmp_path}/none/{name}.parquet")
+    step = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        step = stage(spark, step, str(tmp_path))
+        assert step.columns == docs.columns
+    kept = {r["doc_id"]: r["text"] for r in step.collect()}
+    assert set(range(300)) <= set(kept) and not set(range(300, 402)) & set(kept)
+    assert all(kept[i] == f"{prose(i, 200)} [secret]" for i in range(300))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(kept)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").isEmpty()
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [prose(i, 5 + 37 * i) for i in range(60)] + ODD_TEXTS
     packed = packing.pack_documents(table(spark, texts), VOCABULARY, 256, keep_ids=True).toPandas()
@@ -159,6 +189,36 @@ def test_personal_data(spark):
     assert found[1][0] == ("card", "4111 1111 1111 1111") and found[2] == [("phone", "+1 310 555 4510")]
 
 
+@pytest.mark.parametrize("plain", [0, 200, 5000])
+@pytest.mark.parametrize("proposed", [1, 50, 2000])
+def test_the_word_before_a_number_decides(plain, proposed):
+    """However many numbers the corpus holds.  The numbers are made up for the test."""
+    texts = {"see +1 310 555 4510 there": plain, "call +1 310 555 4510": plain // 5, "x 310-555-4510": proposed,
+             "call 310-555-4510": proposed, "order 310-555-4510": proposed, "order 110-155-4510": proposed}
+    counts = Counter()
+    for text, n in texts.items():
+        counts.update({(k, v): n for k, _, _, _, v in pii.spans_with_votes(text) if n})
+    p = {t: pii.train(counts).probability[k, v] for t in texts for k, _, _, sure, v in pii.spans_with_votes(t) if not sure}
+    assert p["call 310-555-4510"] > 0.5 > max(p["order 310-555-4510"], p["order 110-155-4510"])
+
+
+def test_very_long_texts(spark):
+    """Millions of blanks, and a hundred thousand matches in one text.  The secrets and addresses are made up for the test."""
+    from tokenizers import Tokenizer
+    blanks, many = f"a{' ' * 2_000_000}b", "token: abcdef1 a@b.example +1 310 555 4510 under the mit license " * 100_000
+    ids = packing.TokenEncoder(VOCABULARY).encode(blanks)
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(VOCABULARY).encode(blanks, add_special_tokens=False).ids
+    began = time.perf_counter()
+    assert len(pii.spans_with_votes(many)) == 200_000
+    line = b" %s " % b" ".join(many.encode().translate(licenses.WORD_BYTES).split())
+    assert len(licenses.find_exact(line, licenses.EXACT_NOTICES)) == 100_000
+    assert len(licenses.find_fuzzy(line, [(x, licenses.seeds(x), licenses._pattern(x)) for x in licenses.FUZZY_NOTICES])) == 100_000
+    found = secrets.with_secrets(spark.createDataFrame([(1, many)], "doc_id long, text string")).select(
+        F.size("secrets").alias("n"), F.sha2(secrets.redacted(F.col("text"), F.col("secrets")), 256).alias("clean")).first()
+    assert found["n"] == 100_000 and found["clean"] == hashlib.sha256(many.replace("token: abcdef1", "[secret]").encode()).hexdigest()
+    assert time.perf_counter() - began < 120
+
+
 def test_secrets_and_their_removal(spark):
     """The credentials are made up for the test."""
     rng = random.Random(1)
