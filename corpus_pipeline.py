@@ -17,13 +17,15 @@ from shopflow.session import new_work_dir
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.withColumn("_score", model.score(F.col("text"))).where(F.col("_score") >= 0.3).drop("_score")
+    return docs.where(model.score(F.col("text")) >= 0.3)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ``rejected`` (doc_id, text_hash): another text with the same doc_id stays."""
-    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    id_name, hash_name = (max(docs.columns, key=len) + end for end in ("_id", "_hash"))  # longer than any name in docs
+    gone = rejected.select(F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name)).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(id_name)) & (F.xxhash64(docs["text"]) == F.col(hash_name))
+    return docs.join(gone, same, "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows without a doc_id stay, as do all rows of a group that share its kept doc_id.
     """
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     groups = simhash.near_duplicates(hashed, shingle_words=3, bits=3, carry=("text_hash",))
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
@@ -44,9 +46,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    found = secrets.with_secrets(docs)
-    masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    masked = secrets.let(secrets.secret_spans(docs), lambda spans: secrets.redacted(F.col("text"), spans))
+    return docs.withColumn("text", masked).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
