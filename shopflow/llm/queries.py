@@ -115,14 +115,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of form of each document, and whether the quality rules keep it."""
-    judged = rules.with_verdict(_table(spark, folder, "documents").select("doc_id", "text"))
-    text = F.col("text")
-    measured = judged.select(
-        "doc_id", F.size(rules.word_list(text)).cast("long").alias("n_words"), rules.word_characters(text).alias("word_chars"),
-        rules.symbol_count(text).alias("n_symbols"), rules.repeated_lines(text).alias("n_dup_lines"),
-        rules.repeated_words(text).alias("n_repeat_words"), "kept")
+    judged = rules.with_verdict(_table(spark, folder, "documents"))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    return measured.withColumn("base_failed", failed).withColumn("kept", F.col("kept") & ~failed)
+    return judged.withColumn("base_failed", failed).withColumn("kept", F.col("kept") & ~failed)
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

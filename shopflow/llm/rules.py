@@ -6,7 +6,8 @@ second, and a text that one rule rejects skips the rest.  The order changes
 the time, never the verdict.
 
 Words are runs of characters other than ASCII blanks.  A null text is empty; it
-has no words and is rejected for being short.
+has no words and is rejected for being short.  Repeated rows each get their own
+result; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
-NOT_SYMBOLS = r"[^#*$%&|<>]+"
+NOT_SYMBOLS = r"[^#*$%&|<>]+"  # symbols that mark-up and noise are full of
 NOT_CAPITALS = r"[^A-Z]+"
 NOT_SMALL = r"[^a-z]+"
 
@@ -27,27 +28,18 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def word_characters(text: Column) -> Column:
-    return F.char_length(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, "")).cast("long")
-
-
 def _count(text: Column, others: str) -> Column:
     return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), others, "")).cast("long")
 
 
-def symbol_count(text: Column) -> Column:
-    """Characters that mark-up and noise are full of."""
-    return _count(text, NOT_SYMBOLS)
-
-
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return F.get(F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long")
 
 
-def repeated_words(text: Column, size: int = 3) -> Column:
-    """Words inside windows of ``size`` words that occur twice or more in the text, the first included."""
+def repeated_words(words: Column, size: int = 3) -> Column:
+    """Of a list of words, those inside windows of ``size`` words that occur twice or more, the first included."""
 
     def counted(words: Column) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), F.size(words) - size),
@@ -67,7 +59,7 @@ def repeated_words(text: Column, size: int = 3) -> Column:
                            lambda s, i: F.struct((i + size).alias("end"),
                                                  (s["n"] + i + size - F.greatest(s["end"], i)).alias("n")))["n"]
 
-    return F.get(F.transform(F.array(word_list(text)), lambda w: F.when(
+    return F.get(F.transform(F.array(words), lambda w: F.when(
         F.size(w) >= size, counted(w)).otherwise(0)), F.lit(0)).cast("long")
 
 
@@ -79,18 +71,32 @@ class Rule:
     rejects: Column
 
 
-def standard_rules(text: Column) -> list[Rule]:
-    """Rules with wide margins: each leaves ordinary prose of any language alone."""
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What the rules compare; ``words`` is the ``word_list`` of the text."""
+    return {
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
+        "n_symbols": _count(text, NOT_SYMBOLS),
+        "n_dup_lines": repeated_lines(text),
+        "n_repeat_words": repeated_words(words),
+    }
+
+
+def standard_rules(text: Column, measured: dict[str, Column] | None = None) -> list[Rule]:
+    """Rules with wide margins: each leaves ordinary prose of any language alone.
+
+    ``measured`` gives the ``measures`` where they are already at hand.
+    """
+    m = measured or measures(text, word_list(text))
     characters = F.greatest(F.char_length(F.coalesce(text, F.lit(""))), F.lit(1))
-    words = F.greatest(F.size(word_list(text)), F.lit(1))
-    capitals, small = _count(text, NOT_CAPITALS), _count(text, NOT_SMALL)
+    words = F.greatest(m["n_words"], F.lit(1))
     return [
-        Rule("short", F.size(word_list(text)) < 50),
-        Rule("symbols", symbol_count(text) * 20 > characters),
-        Rule("capitals", capitals > small),
-        Rule("word_length", (word_characters(text) > 25 * words) | (word_characters(text) < 2 * words)),
-        Rule("repeated_lines", repeated_lines(text) * 2 > F.size(F.split(F.coalesce(text, F.lit("")), "\n"))),
-        Rule("repeated_words", repeated_words(text) * 2 > words),
+        Rule("short", m["n_words"] < 50),
+        Rule("symbols", m["n_symbols"] * 20 > characters),
+        Rule("capitals", _count(text, NOT_CAPITALS) > _count(text, NOT_SMALL)),
+        Rule("word_length", (m["word_chars"] > 25 * words) | (m["word_chars"] < 2 * words)),
+        Rule("repeated_lines", m["n_dup_lines"] * 2 > F.size(F.split(F.coalesce(text, F.lit("")), "\n"))),
+        Rule("repeated_words", m["n_repeat_words"] * 2 > words),
     ]
 
 
@@ -116,7 +122,15 @@ def cascade(rules: list[Rule]) -> Column:
     return verdict
 
 
-def with_verdict(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = 2000) -> DataFrame:
-    """``docs`` (any columns, among them text) with a boolean ``kept``."""
-    rules = order_rules(docs.select("text"), rules or standard_rules(F.col("text")), sample_rows)
-    return docs.withColumn("kept", ~cascade(rules))
+def with_verdict(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
+    """doc_id, the ``measures`` and a boolean ``kept`` for each row of ``docs`` (doc_id, text).
+
+    The measures are wanted for every text, so each is taken once and the
+    cascade uses it again.
+    """
+    text = F.col("text")
+    order = [rule.name for rule in order_rules(docs.select("text"), standard_rules(text), sample_rows)]
+    listed = docs.select("doc_id", "text", word_list(text).alias("words"))
+    measured = listed.select("doc_id", "text", *[m.alias(name) for name, m in measures(text, F.col("words")).items()])
+    rules = {rule.name: rule for rule in standard_rules(text, {name: F.col(name) for name in measured.columns})}
+    return measured.withColumn("kept", ~cascade([rules[name] for name in order])).drop("text")

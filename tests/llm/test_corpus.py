@@ -268,10 +268,9 @@ def test_scores_against_brute_force(spark, stretch_bytes):
 
 def test_rule_measures_and_verdicts(spark):
     texts = [prose(1, 400), "a b c d " * 50, " ".join(w + "$$$" for w in prose(2, 90).split()), "x\n\nx\ny\nx", *ODD_TEXTS]
-    rows = rules.with_verdict(table(spark, texts)).select(
-        "kept", rules.repeated_words(F.col("text")).alias("w"), rules.repeated_lines(F.col("text")).alias("n")).collect()
+    rows = rules.with_verdict(table(spark, texts)).collect()
     assert [r["kept"] for r in rows] == [True] + [False] * (len(texts))
-    assert rows[1]["w"] == 200 and rows[3]["n"] == 2
+    assert rows[1]["n_repeat_words"] == 200 and rows[3]["n_dup_lines"] == 2
 
 
 def test_token_counts_equal_the_tokenizer(spark):
