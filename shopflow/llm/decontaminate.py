@@ -23,6 +23,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.plans.common import persist_table
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEPARATORS_IN_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -53,13 +55,16 @@ def _with_fingerprints(df: DataFrame, window: int, gram: int) -> DataFrame:
         lambda i: F.least(*[F.get(F.col("grams"), i + k) for k in range(window - gram + 1)]))))).drop("hashes", "grams")
 
 
-def _windows(df: DataFrame, size: int, *keep: str) -> DataFrame:
-    """One row (``keep``, start, window) for every run of ``size`` words."""
+def _windows(df: DataFrame, sizes: list[int], *keep: str) -> DataFrame:
+    """One row (``keep``, size, start, window) for every run of as many words as one of ``sizes``."""
     n = F.size("words")
-    listed = F.when(n >= size, F.transform(
-        F.sequence(F.lit(0), n - size),
-        lambda i: F.struct(i.alias("start"), F.array_join(F.slice("words", i + 1, F.lit(size)), " ").alias("window"))))
-    return df.select(*keep, F.explode_outer(listed).alias("w")).select(*keep, F.lit(size).alias("size"), "w.start", "w.window")
+
+    def of(size: int) -> Column:
+        return F.when(n >= size, F.transform(F.sequence(F.lit(0), n - size), lambda i: F.struct(
+            F.lit(size).alias("size"), i.alias("start"), F.array_join(F.slice("words", i + 1, F.lit(size)), " ").alias("window"))))
+
+    listed = F.flatten(F.array_compact(F.array(*map(of, sizes))))
+    return df.select(*keep, F.explode_outer(listed).alias("w")).select(*keep, "w.*")
 
 
 def _covered(ranges: Column) -> Column:
@@ -84,15 +89,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     long_items = items.where(F.size("words") >= window)
     known = _with_fingerprints(long_items, window, gram).select(F.explode_outer("fingerprints").alias("fingerprint")).distinct()
     marked = _with_fingerprints(docs.select(*key, words(F.col("text")).alias("words")), window, gram)
-    suspects = (marked.select(*key, F.explode_outer("fingerprints").alias("fingerprint"))
-                .join(known, "fingerprint").select(*key).distinct())
+    # Stored, so that Spark knows how few they are before it reads the texts again.
+    suspects = persist_table(docs.sparkSession, marked.select(*key, F.explode_outer("fingerprints").alias("fingerprint"))
+                             .join(known, "fingerprint").select(*key).distinct(), "decontamination-suspects")
     compared = _null_safe(docs, suspects, key, "left_semi").select(*key, words(F.col("text")).alias("words"))
-    found, looked_up = _windows(compared, window, *key), _windows(long_items, window, "item_id")
-    lengths = [r[0] for r in items.where(F.size("words") < window).select(F.size("words")).distinct().collect()]
-    for size in sorted(lengths):
-        every = docs.select(*key, words(F.col("text")).alias("words"))
-        found = found.unionByName(_windows(every, size, *key))
-        looked_up = looked_up.unionByName(_windows(items.where(F.size("words") == size), size, "item_id"))
+    found, looked_up = _windows(compared, [window], *key), _windows(long_items, [window], "item_id")
+    short_items = items.where(F.size("words") < window).select(
+        "item_id", F.size("words").alias("size"), F.lit(0).alias("start"), F.array_join("words", " ").alias("window"))
+    if sizes := sorted(r[0] for r in short_items.select("size").distinct().collect()):
+        found = found.unionByName(_windows(docs.select(*key, words(F.col("text")).alias("words")), sizes, *key))
+        looked_up = looked_up.unionByName(short_items)
     by_window = looked_up.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
     hits = found.join(by_window, ["size", "window"]).groupBy(*key).agg(
         F.sort_array(F.collect_set(F.struct("start", "size"))).alias("ranges"),
