@@ -20,6 +20,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # An integer written as text: optional sign, then decimal digits.
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+POSITIVE_INTEGER_TEXT_PATTERN = r"^\+?0*[1-9][0-9]*$"
 
 
 def strip_space(col: Column) -> Column:
@@ -59,6 +60,15 @@ def json_positive_int(v: Column) -> Column:
     return F.when(value > 0, value.cast("bigint"))
 
 
+def json_is_positive_int(v: Column) -> Column:
+    """Whether ``json_positive_int`` reads a value as a positive integer, of any size."""
+    kind = F.schema_of_variant(v)
+    text = strip_space(F.try_variant_get(v, "$", "string"))
+    return F.coalesce(F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double") >= 1)
+                      .when(kind == "STRING", text.rlike(POSITIVE_INTEGER_TEXT_PATTERN))
+                      .otherwise(json_positive_int(v).isNotNull()), F.lit(False))
+
+
 def json_field(obj: Column, name: str) -> Column:
     """A field of a JSON object as VARIANT: NULL when absent, a JSON null stays a value."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

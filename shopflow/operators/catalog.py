@@ -53,6 +53,11 @@ def catalog_lines(uploads: DataFrame) -> DataFrame:
             .select("upload_id", F.col("line_no").cast("int"), F.split("line", ",", -1).alias("fields")))
 
 
+def _no_name(line_no: Column) -> Column:
+    """A key of its own for each line without a name: no name holds a line end."""
+    return F.concat(F.lit("\n"), line_no.cast("string"))
+
+
 def checked_lines(uploads: DataFrame, product: DataFrame) -> DataFrame:
     """Lines with the checks that depend on nothing but the file and the stored products.
 
@@ -63,7 +68,7 @@ def checked_lines(uploads: DataFrame, product: DataFrame) -> DataFrame:
     lines = catalog_lines(uploads)
     three = F.size("fields") == 3
     lines = (lines.withColumn("name", F.when(three, F.col("fields")[1]))
-             .withColumn("key", F.lower("name"))
+             .withColumn("key", F.coalesce(F.lower("name"), _no_name(F.col("line_no"))))
              .withColumn("price", F.when(three, positive_price(F.col("fields")[2])))
              .withColumn("shape_error", F.when(~three, F.lit(WRONG_FIELD_COUNT))
                          .when(F.col("price").isNull(), F.lit(WRONG_PRICE))))
@@ -119,6 +124,40 @@ FROM checked c
 """
 
 
+def check_feed(lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Check the lines (line_no, line) of one feed of any size against each other and the stored products.
+
+    A name's first use, stored products first, is one partial aggregation, so
+    neither the feed nor a name on a large share of its lines meets in one task.
+    """
+    fields = lines.select("line_no", F.split("line", ",", -1).alias("fields"))
+    three = F.size("fields") == 3
+    read = fields.select("line_no", F.when(three, F.split(F.get("fields", F.lit(0)), r"\|", -1)).alias("categories"),
+                         F.when(three, F.get("fields", F.lit(1))).alias("name"),
+                         F.when(three, positive_price(F.get("fields", F.lit(2)))).alias("price")) \
+        .withColumn("key", F.when(F.col("price").isNotNull(), F.lower("name")).otherwise(_no_name(F.col("line_no"))))
+    uses = (read.where(F.col("price").isNotNull()).select("key", "line_no")
+            .unionByName(product.select(F.lower("name").alias("key"), F.lit(-1).cast("bigint").alias("line_no"))))
+    first = uses.groupBy("key").agg(F.min("line_no").alias("_first"))
+    reason = (F.when(F.col("name").isNull(), F.lit(WRONG_FIELD_COUNT)).when(F.col("price").isNull(), F.lit(WRONG_PRICE))
+              .when(F.col("_first") < F.col("line_no"), F.lit(NAME_TAKEN)))
+    return read.join(first, "key", "left").select(
+        "line_no", "categories", "name", "price", _line_message(reason, F.col("line_no"), F.col("name")).alias("error"))
+
+
+CATALOG_FEED_CHECK_SQL = CATALOG_LINES_SQL_PART.replace("FROM catalog_upload", """FROM (
+    SELECT 0 AS upload_id, string_agg(content, chr(10) ORDER BY upload_id) AS content FROM catalog_upload)""") + r"""
+SELECT c.line_no::BIGINT AS line_no, CASE WHEN len(fields) = 3 THEN string_split(fields[1], '|') END AS categories, c.name,
+       CASE WHEN shape IS NULL THEN price_text::DOUBLE END AS price,
+       CASE WHEN shape = 'count' THEN 'Incorrect number of values on line ' || c.line_no || '.'
+            WHEN shape = 'price' THEN 'Incorrect price on line ' || c.line_no || '.'
+            WHEN c.key IN (SELECT lower(name) FROM product)
+              OR c.line_no > min(CASE WHEN shape IS NULL THEN c.line_no END) OVER (PARTITION BY c.key)
+            THEN 'Product ' || c.name || ' already exists.' END AS error
+FROM checked c
+"""
+
+
 def repeated_catalog_names(uploads: DataFrame, product: DataFrame) -> DataFrame:
     """Three-field lines whose name (ignoring case) is stored or used by an earlier line of any file."""
     lines = catalog_lines(uploads).where(F.size("fields") == 3) \

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import catalog
 from shopflow.plans.common import persist_table
 from shopflow.session import new_work_dir
+from shopflow.sources.files import read_feed, write_feed
 from shopflow.sources.sinks import write_snapshot, write_table
 from shopflow.sources.store import read_store, read_table
 
@@ -16,6 +17,13 @@ def catalog_line_errors(spark: SparkSession, folder: str) -> DataFrame:
                                        read_table(spark, folder, "product"))
 
 
+def catalog_feed_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Join all uploaded files to one feed, write it as a single file, and check it line by line."""
+    feed = new_work_dir(spark, "catalog_feed")
+    write_feed(read_table(spark, folder, "catalog_upload"), "upload_id", feed)
+    return catalog.check_feed(read_feed(spark, feed), read_table(spark, folder, "product"))
+
+
 def repeated_catalog_names(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.repeated_catalog_names(read_table(spark, folder, "catalog_upload"),
                                           read_table(spark, folder, "product"))

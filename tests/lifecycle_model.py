@@ -48,7 +48,7 @@ def _judge(e, kind, missing, oid, doc, orders, escrows, customers, couriers):
     if oid is None or oid not in orders or oid not in escrows:
         return "Invalid order id."
     o, x = orders[oid], escrows[oid]
-    wallet = norm_wallet(e["wallet"])
+    wallet = e["wallet"].lower() if e["wallet"] is not None else None
     if kind == "pay":
         if e["auth_error"] is not None:
             return e["auth_error"]

@@ -1,10 +1,14 @@
+import tempfile
+
 import pyarrow.parquet as pq
 import pytest
 
 from shopflow.operators import catalog
 from shopflow.plans import catalog as jobs
+from shopflow.sources import files
 from shopflow.sources.store import read_store, read_table
-from tests.catalog_model import line_error, run_uploads
+from tests.catalog_model import line_error, price_ok, run_uploads
+from tests.helpers import assert_same_rows, duckdb_frame
 
 
 def _tables(folder, *names):
@@ -119,3 +123,39 @@ def test_chained_name_conflicts_resolve_in_upload_order(spark):
     got = {r.upload_id: r.error for r in decisions.collect()}
     # 1 loads, so 2 is rejected, so 3 loads, so 4 is rejected; 5 shares nothing
     assert got == {1: None, 2: "Product b already exists.", 3: None, 4: "Product d already exists.", 5: None}
+
+
+@pytest.mark.parametrize("slice_bytes", [97, 4096, 1 << 27])
+def test_feed_check_does_not_depend_on_the_slices(spark, slice_bytes):
+    """Texts made up for the test: line ends of other systems, empty lines and files, and repeated names."""
+    texts = [(3, "Tea|Tea|,Mint,2.5\r\n\n"), (1, "A|B,Sage, 3 \nGifts,sAGE,1"), (2, ""), (4, None), (5, ",,1\n,,2\nÉ ,É,1e400\nx,é,2"),
+             (6, "".join(f"c{i % 3},n{i % 170},{i % 7}\n" for i in range(400))), (7, "Tea,Stored,9")]
+    uploads = spark.createDataFrame(texts, "upload_id long, content string")
+    product = spark.createDataFrame([(1, "stoRed", 1.0), (2, "n5", 1.0)], "id long, name string, price double")
+    lines = "".join(t + "\n" for _, t in sorted(texts) if t is not None)[:-1].split("\n")
+    taken, want = {"stored", "n5"}, []
+    for i, line in enumerate(lines):
+        fields = line.split(",")
+        error = line_error(i, fields, taken)
+        if len(fields) != 3:
+            want.append((i, None, None, None, error))
+            continue
+        priced = price_ok(fields[2])
+        want.append((i, fields[0].split("|"), fields[1], float(fields[2]) if priced else None, error))
+        if not error:
+            taken.add(fields[1].lower())
+    folder = tempfile.mkdtemp(prefix="feed-") + "/feed"
+    files.write_feed(uploads, "upload_id", folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", slice_bytes)
+    try:
+        got = catalog.check_feed(files.read_feed(spark, folder), product).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in got] == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_check_matches_sql(spark, scale, medium, odd):
+    folder = medium if scale == "sf0.01" else odd
+    assert_same_rows(jobs.catalog_feed_check(spark, folder).toPandas(), duckdb_frame(folder, catalog.CATALOG_FEED_CHECK_SQL), "line_no")
