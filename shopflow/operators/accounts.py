@@ -20,7 +20,7 @@ from shopflow.functions.expressions import email_key, is_blank, is_email
 from shopflow.operators.ids import max_id, number_rows
 from shopflow.operators.lineage import cut
 from shopflow.operators.reports import account_roles
-from shopflow.operators.sequence import last_before
+from shopflow.operators.sequence import last_before, running_sum
 from shopflow.schema import COURIER, CUSTOMER
 from shopflow.sources.store import Store
 
@@ -105,28 +105,33 @@ def register_accounts(store: Store, auth_request: DataFrame) -> AuthOutcome:
                        {"account": accounts, "account_role": links})
 
 
+def _numbered(df: DataFrame, order: str) -> DataFrame:
+    """Add ``nth``: 1, 2, ... for the rows of each e-mail key by ``order``."""
+    return running_sum(df.withColumn("_one", F.lit(1)), order, "_one", "nth", ["key"]).drop("_one")
+
+
 def delete_accounts(store: Store, auth_request: DataFrame) -> AuthOutcome:
-    """Delete the account named by the first delete request for each stored e-mail."""
+    """Delete an account for each delete request that names its e-mail, while there is one left.
+
+    Where several accounts share an e-mail, the one with the lowest id goes first.
+    """
     dels = auth_request.where(F.col("kind") == DELETE).withColumn("key", email_key(F.col("email")))
-    stored = _stored_keys(store)
-    first = (dels.join(stored, "key").groupBy("key").agg(F.min("request_id").alias("_first")))
-    judged = (dels.join(stored, "key", "left").join(first, "key", "left")
-              .withColumn("_ok", F.col("stored_id").isNotNull() & (F.col("_first") == F.col("request_id"))))
-    decisions = judged.select("request_id", "kind", F.when(~F.coalesce("_ok", F.lit(False)), F.lit(UNKNOWN_USER))
-                              .alias("error"), F.when(F.col("_ok"), F.col("stored_id")).alias("account_id"))
-    gone = decisions.where(F.col("account_id").isNotNull()).select(F.col("account_id").alias("id"))
+    stored = _numbered(store.account.select(email_key(F.col("email")).alias("key"), F.col("id").alias("account_id")), "account_id")
+    named = _numbered(dels.where(F.col("key").isNotNull()).select("key", "request_id"), "request_id")
+    gone = cut(named.join(stored, ["key", "nth"]).select("request_id", "account_id"))
+    decisions = dels.join(gone, "request_id", "left").select(
+        "request_id", "kind", F.when(F.col("account_id").isNull(), F.lit(UNKNOWN_USER)).alias("error"), "account_id")
     return AuthOutcome(decisions, store.with_tables(
-        account=store.account.join(gone, "id", "left_anti"),
-        account_role=store.account_role.join(gone.withColumnRenamed("id", "account_id"), "account_id", "left_anti")))
+        account=store.account.join(gone.select(F.col("account_id").alias("id")), "id", "left_anti"),
+        account_role=store.account_role.join(gone, "account_id", "left_anti").select(*store.account_role.columns)))
 
 
 ACCOUNT_DELETION_SQL = """
-WITH d AS (SELECT request_id, lower(email) AS k FROM auth_request WHERE kind = 'delete'),
-s AS (SELECT lower(email) AS k, MIN(id) AS account_id FROM account GROUP BY 1),
-f AS (SELECT d.k, MIN(d.request_id) AS first_id FROM d JOIN s USING (k) GROUP BY d.k)
-SELECT d.request_id, CASE WHEN f.first_id = d.request_id THEN NULL ELSE 'Unknown user.' END AS error,
-       CASE WHEN f.first_id = d.request_id THEN s.account_id END AS account_id
-FROM d LEFT JOIN s USING (k) LEFT JOIN f USING (k)
+WITH d AS (SELECT request_id, lower(email) AS k, row_number() OVER (PARTITION BY lower(email) ORDER BY request_id) AS n
+           FROM auth_request WHERE kind = 'delete'),
+s AS (SELECT lower(email) AS k, id AS account_id, row_number() OVER (PARTITION BY lower(email) ORDER BY id) AS n FROM account)
+SELECT d.request_id, CASE WHEN s.account_id IS NULL THEN 'Unknown user.' END AS error, s.account_id
+FROM d LEFT JOIN s ON d.k = s.k AND d.n = s.n
 """
 
 
@@ -154,17 +159,42 @@ def login_audit(store: Store, auth_request: DataFrame) -> DataFrame:
                           F.when(ok, F.col("_match._roles")).alias("roles"))
 
 
+def _spare_accounts(store: Store, stored: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """(request_id, _spare_id) of the deletions and sign-ins that meet a spare account; None if there are none.
+
+    Of accounts that share an e-mail, all but the last are spare.  While one is
+    left the e-mail is taken, and each deletion removes the spare account with
+    the lowest id; after that the e-mail behaves like any other.
+    """
+    shared = stored.where(F.col("_accounts") > 1).select("key", F.col("_stored.id").alias("_last"))
+    if shared.isEmpty():
+        return None
+    spare = _numbered(store.account.select(email_key(F.col("email")).alias("key"), "id", F.col("credential").alias("_credential"))
+                      .join(shared, "key").where(F.col("id") < F.col("_last")), "id")
+    dels = _numbered(rows.where(F.col("kind") == DELETE).join(shared, "key", "left_semi").select("key", "request_id"), "request_id")
+    lives = cut(spare.join(dels, ["key", "nth"], "left").select("key", "id", "_credential", F.col("request_id").alias("_until")))
+    logins = rows.where((F.col("kind") == LOGIN) & F.col("_form").isNull()).select("key", "request_id", "credential")
+    signed_in = (logins.join(lives, "key").where((F.col("credential") == F.col("_credential"))
+                                                 & (F.col("_until").isNull() | (F.col("request_id") < F.col("_until"))))
+                 .groupBy("request_id").agg(F.min("id").alias("_spare_id")))
+    deleted = lives.where(F.col("_until").isNotNull()).select(F.col("_until").alias("request_id"), F.col("id").alias("_spare_id"))
+    return deleted.unionByName(signed_in)
+
+
 def replay_auth_log(store: Store, auth_request: DataFrame) -> AuthOutcome:
     """Run registrations, sign-ins and deletions in request order, each seeing the others."""
     rows = auth_request.withColumn("key", email_key(F.col("email")))
     is_reg = F.col("kind").isin(*REGISTER_KINDS)
     form = (F.when(is_reg, registration_form_error())
             .when(F.col("kind") == LOGIN, login_form_error()))
-    rows = rows.withColumn("_form", form).withColumn(
-        "_toggle", F.when(is_reg & F.col("_form").isNull(), F.lit("R"))
-        .when((F.col("kind") == DELETE) & F.col("key").isNotNull(), F.lit("D")))
+    rows = rows.withColumn("_form", form)
     stored = store.account.groupBy(email_key(F.col("email")).alias("key")).agg(
-        F.min(F.struct("id", "credential")).alias("_stored"))
+        F.max(F.struct("id", "credential")).alias("_stored"), F.count(F.lit(1)).alias("_accounts"))
+    spare = _spare_accounts(store, stored, rows)
+    rows = rows.withColumn("_spare_id", F.lit(None).cast("bigint")) if spare is None else rows.join(spare, "request_id", "left")
+    rows = rows.withColumn(
+        "_toggle", F.when(is_reg & F.col("_form").isNull(), F.lit("R"))
+        .when((F.col("kind") == DELETE) & F.col("key").isNotNull() & F.col("_spare_id").isNull(), F.lit("D")))
     keyed = rows.where(F.col("key").isNotNull())
     keyed = last_before(keyed, "request_id", "_toggle", "_prev_toggle", ["key"])
     keyed = cut(keyed.join(stored, "key", "left").withColumn(
@@ -178,11 +208,12 @@ def replay_auth_log(store: Store, auth_request: DataFrame) -> AuthOutcome:
     current = F.when(F.col("_exists"), F.coalesce(F.col("_last_made"), F.col("_stored")))
     kind = F.col("kind")
     error = (F.when(F.col("_form").isNotNull(), F.col("_form"))
+             .when(F.col("_spare_id").isNotNull(), F.lit(None))
              .when(is_reg & F.col("_exists"), F.lit(EMAIL_TAKEN))
              .when((kind == LOGIN) & ~F.coalesce(current["credential"] == F.col("credential"), F.lit(False)),
                    F.lit(INVALID_CREDENTIALS))
              .when((kind == DELETE) & ~F.col("_exists"), F.lit(UNKNOWN_USER)))
-    account_id = F.when(is_reg, F.col("_new_id")).otherwise(current["id"])
+    account_id = F.when(is_reg, F.col("_new_id")).otherwise(F.coalesce("_spare_id", current["id"]))
     keyed_out = keyed.select("request_id", "kind", error.alias("error"),
                              F.when(error.isNull(), account_id).alias("account_id"),
                              "forename", "surname", "email", "credential")

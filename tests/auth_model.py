@@ -36,7 +36,7 @@ def replay(requests, accounts, kinds=None, see_registrations=True):
     """requests: dicts sorted by request_id; accounts: list of (id, email, credential)."""
     live = {}
     for i, e, c in sorted(accounts):
-        live.setdefault(e.lower(), (i, c))
+        live.setdefault(e.lower(), []).append((i, c))
     next_id = max([a[0] for a in accounts], default=0) + 1
     out = {}
     for r in requests:
@@ -45,21 +45,20 @@ def replay(requests, accounts, kinds=None, see_registrations=True):
             continue
         key = r["email"].lower() if r["email"] is not None else None
         if k.startswith("register"):
-            err = reg_form(r) or ("Email already exists." if key in live else None)
+            err = reg_form(r) or ("Email already exists." if live.get(key) else None)
             if err:
                 out[r["request_id"]] = (err, None)
             else:
-                live[key] = (next_id, r["credential"])
+                live[key] = [(next_id, r["credential"])]
                 out[r["request_id"]] = (None, next_id)
                 next_id += 1
         elif k == "login":
             err = login_form(r)
-            if err is None and (key not in live or live[key][1] != r["credential"]):
-                err = "Invalid credentials."
-            out[r["request_id"]] = (err, None if err else live[key][0])
+            mine = [i for i, c in live.get(key, []) if c == r["credential"]] if err is None else []
+            out[r["request_id"]] = (err or (None if mine else "Invalid credentials."), mine[0] if mine else None)
         elif k == "delete":
-            if key is None or key not in live:
+            if not live.get(key):
                 out[r["request_id"]] = ("Unknown user.", None)
             else:
-                out[r["request_id"]] = (None, live.pop(key)[0])
+                out[r["request_id"]] = (None, live[key].pop(0)[0])
     return out

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -82,3 +84,26 @@ def test_login_profiles(spark, medium):
     for g in ok:
         assert g.email == by_key[g.email.lower()][1] and g.roles and g.forename is not None
     assert all(g.roles is None and g.email is None for g in got.values() if g.error is not None)
+
+
+def test_accounts_that_share_an_email(spark, medium):
+    """Each of them can sign in, and one request deletes one of them.  All requests are made up for the test."""
+    store = read_store(spark, medium)
+    stored = [(i, "A", "B", e, f"c{i % 4}") for i, e in enumerate(["a@x.org", "A@x.org", "b@x.org", "a@X.org", "b@x.org", "c@x.org"], 1)]
+    pick = random.Random(4)
+    log = [(i, pick.choice(["delete", "delete", "login", "login", "login", "register_courier"]), "F", "S",
+            pick.choice(["a@x.org", "A@X.ORG", "b@x.org", "c@x.org", None]), "password1", pick.choice(["c0", "c1", "c2", "c3"])) for i in range(1, 400)]
+    columns = "request_id long, kind string, forename string, surname string, email string, password string, credential string"
+    requests = spark.createDataFrame(log, columns)
+    store = store.with_tables(account=spark.createDataFrame(stored, store.account.schema),
+                              account_role=spark.createDataFrame([(i, i, 1) for i in range(1, 7)], store.account_role.schema))
+    names = [c.split()[0] for c in columns.split(", ")]
+    rows, accounts_before = [dict(zip(names, r)) for r in log], [(a[0], a[3], a[4]) for a in stored]
+    for job, kinds in ((accounts.replay_auth_log, None), (accounts.delete_accounts, ("delete",))):
+        want = auth_model.replay(rows, accounts_before, kinds)
+        outcome = job(store, requests)
+        assert {r.request_id: (r.error, r.account_id) for r in outcome.decisions.collect()} == want
+        left = {r.id for r in outcome.store.account.collect()}
+        gone = {want[r["request_id"]][1] for r in rows if r["kind"] == "delete"}
+        assert left == {*range(1, 7), *(v[1] for k, v in want.items() if v[1])} - gone
+        assert {r.account_id for r in outcome.store.account_role.collect()} == left
