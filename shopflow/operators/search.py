@@ -8,7 +8,7 @@ not filter products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import contains_term, ends_with_term
@@ -59,3 +59,56 @@ FROM product p
 """
 
 CATEGORY_SEARCH_ALL_SQL = "SELECT id, name FROM category"
+
+
+def _pieces(text: Column) -> Column:
+    """The distinct runs of 1 to 3 characters of a text, and the empty one."""
+
+    def of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+        return F.when(F.length(text) >= size, F.transform(starts, lambda i: F.substring(text, i, F.lit(size)))).otherwise(F.array())
+
+    return F.array_distinct(F.concat(F.array(F.lit("")), *map(of, (1, 2, 3))))
+
+
+def search_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, product_id) for every product (id, name) whose name contains a term, wildcards and all.
+
+    Names and terms are compared in lower case; terms hold no backslash.  A name
+    that contains a term also contains each of its pieces of up to three
+    characters, so an equi-join on one piece, the one that the fewest names
+    have, finds all candidates.  Only they are compared with the term.
+    """
+    names = products.select(F.col("id").alias("product_id"), F.lower("name").alias("name"))
+    in_names = names.select("product_id", "name", F.explode(_pieces(F.col("name"))).alias("piece"))
+    terms = terms.select(F.lower("term").alias("term")).distinct()
+    # of a term's text between wildcards the longest part is the most telling
+    part = F.array_max(F.transform(F.split("term", "[%_]"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))["part"]
+    in_terms = terms.withColumn("part", part).select("term", F.explode(_pieces(F.col("part"))).alias("piece"), "part") \
+        .where(F.length("piece") == F.least(F.length("part"), F.lit(3)))
+    spread = in_names.join(in_terms.select("piece").distinct(), "piece", "left_semi").groupBy("piece").count()
+    rarest = in_terms.join(spread, "piece").groupBy("term").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
+    contains = F.when(F.col("term").rlike("[%_]"), F.like("name", F.concat(F.lit("%"), F.col("term"), F.lit("%")))) \
+        .otherwise(F.contains("name", "term"))
+    return in_names.join(rarest, "piece").where(contains).select("term", "product_id")
+
+
+def bulk_product_search(store: Store, terms: DataFrame) -> DataFrame:
+    """Search all product names for each of the ``terms`` (term); ``linked`` tells if the product has a category of that name."""
+    links = (store.product_category.join(store.category.select(F.col("id").alias("category_id"), F.lower("name").alias("term")), "category_id")
+             .select("term", "product_id").distinct().withColumn("linked", F.lit(True)))
+    return (search_terms(store.product, terms).join(links, ["term", "product_id"], "left")
+            .select("term", "product_id", F.coalesce("linked", F.lit(False)).alias("linked")))
+
+
+def category_terms(category: DataFrame) -> DataFrame:
+    """The category names as search terms: all but the empty one and those with a backslash, which would escape a wildcard."""
+    return category.where((F.col("name") != "") & ~F.contains("name", F.lit("\\"))).select(F.lower("name").alias("term")).distinct()
+
+
+BULK_PRODUCT_SEARCH_SQL = """
+WITH term AS (SELECT DISTINCT lower(name) AS term FROM category WHERE name <> '' AND NOT contains(name, chr(92))),
+link AS (SELECT DISTINCT lower(c.name) AS term, l.product_id FROM product_category l JOIN category c ON c.id = l.category_id)
+SELECT t.term, p.id AS product_id, l.term IS NOT NULL AS linked
+FROM term t JOIN product p ON lower(p.name) LIKE '%' || t.term || '%' LEFT JOIN link l ON l.term = t.term AND l.product_id = p.id
+"""

@@ -45,6 +45,12 @@ def product_search(spark: SparkSession, folder: str, name: str | None = None,
     return search.search_products(read_store(spark, folder), name, category)
 
 
+def bulk_product_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Search the product names for every category name; shows products that may lack a category."""
+    store = read_store(spark, folder)
+    return search.bulk_product_search(store, search.category_terms(store.category))
+
+
 def category_search(spark: SparkSession, folder: str, name: str | None = None,
                     category: str | None = None) -> DataFrame:
     return search.search_categories(read_store(spark, folder), name, category)

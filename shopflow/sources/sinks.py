@@ -25,13 +25,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_snapshot(tables: dict[str, DataFrame], folder: str) -> str:
-    """Write several tables as one snapshot, valid only once the marker lands.
-
-    Parquet has no multi-table commit, so readers must ignore a snapshot folder
-    without its marker; a retried write overwrites its own folder.
-    """
-    spark = next(iter(tables.values())).sparkSession
+def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write tables of a snapshot that is not valid yet (see ``commit_snapshot``)."""
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
@@ -40,8 +35,21 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str) -> str:
     # the tables are independent Spark jobs, submitted together so they share the cluster
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(write, tables.items()))
-    spark.createDataFrame([(len(tables),)], "tables INT").coalesce(1) \
+
+
+def commit_snapshot(spark: SparkSession, folder: str, tables: int) -> None:
+    spark.createDataFrame([(tables,)], "tables INT").coalesce(1) \
         .write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
+
+
+def write_snapshot(tables: dict[str, DataFrame], folder: str) -> str:
+    """Write several tables as one snapshot, valid only once the marker lands.
+
+    Parquet has no multi-table commit, so readers must ignore a snapshot folder
+    without its marker; a retried write overwrites its own folder.
+    """
+    write_tables(tables, folder)
+    commit_snapshot(next(iter(tables.values())).sparkSession, folder, len(tables))
     return folder
 
 
