@@ -120,7 +120,9 @@ def copurchase_rank(order_line: DataFrame, damping: float = 0.85, tolerance: flo
     rank = cut(weights.select("product_id", "deg", "w", F.lit(1.0 / (1.0 - damping)).alias("r")))
     n = rank.count()
     done = 0
-    while done < max_rounds:
+    while True:
+        if done >= max_rounds:
+            raise RuntimeError(f"scores still change after {done} rounds")
         for _ in range(rounds_per_check - 1):
             rank = _rank_step(rank, by_product, by_order, damping)
         before = cut(rank)

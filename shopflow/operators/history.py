@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import email_key, iso_midnight
 from shopflow.schema import CREATED
+from shopflow.operators.skew import spread_join
 from shopflow.sources.store import Store
 
 
@@ -79,7 +80,7 @@ def order_history(store: Store, email: str | None = None) -> DataFrame:
     firsts = first_order_lines(store).select("order_id", "product_id", "quantity")
     products = store.product.select(F.col("id").alias("product_id"), "name", "price") \
         .join(product_categories(store), "product_id")
-    items = (firsts.join(products, "product_id")
+    items = (spread_join(firsts, products, "product_id", like=store.order_line)
              .groupBy("order_id")
              .agg(F.array_sort(F.collect_list(F.struct(
                  "product_id", "categories", "name", "price", "quantity"))).alias("items")))

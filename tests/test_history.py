@@ -3,7 +3,9 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from shopflow.operators.skew import spread_join
 from shopflow.plans import reports as jobs
 
 
@@ -74,3 +76,17 @@ def test_history_documents_are_json_lines(spark, small):
     folders = sorted(glob.glob(f"{root}/runs/order_history_documents-*"), key=os.path.getmtime)
     lines = [ln for f in glob.glob(f"{folders[-1]}/part-*") for ln in open(f, encoding="utf-8")]
     assert lines and all("orders" in json.loads(ln) for ln in lines)
+
+
+def test_a_product_on_half_of_all_lines_fills_no_task(spark):
+    many = spark.range(40_000).selectExpr("id AS line", "IF(id % 2 = 0, 7, id % 1000) AS product")
+    one = spark.range(1000).selectExpr("id AS product", "id * 2 AS twice")
+    for how in ("inner", "left"):
+        joined = spread_join(many, one, "product", how=how, slices=16)
+        assert joined.count() == 40_000 and joined.where("twice <> product * 2 OR twice IS NULL").isEmpty()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = spread_join(many, one.hint("shuffle_hash"), "product", slices=64).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r["count"] for r in parts) < 40_000 / 4
