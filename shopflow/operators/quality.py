@@ -73,6 +73,13 @@ def _dangling(tables: dict[str, DataFrame], table: str, column: str, ref: str, r
                     F.lit(column).alias("column_name"), F.col(key).cast("bigint").alias("id")))
 
 
+def missing_references(store: Store) -> DataFrame:
+    """Every stored row that refers to a row or role that does not exist."""
+    tables = store.tables()
+    roles = _row_rules("account_role", tables["account_role"]).where(F.col("rule") == "foreign_key")
+    return reduce(DataFrame.unionByName, [_dangling(tables, *fk) for fk in FOREIGN_KEYS], roles)
+
+
 def store_constraint_check(store: Store) -> DataFrame:
     """Every stored row that breaks a key, uniqueness, reference, NOT NULL or length rule."""
     tables = store.tables()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import email_key
+from shopflow.operators.skew import spread_join
 from shopflow.schema import COMPLETE, CREATED, CUSTOMER, ROLE_NAMES
 from shopflow.sources.store import Store
 
@@ -160,3 +161,41 @@ SELECT a.id, a.forename, a.surname, a.email,
 FROM account a
 """
 
+
+
+def monthly_sales_report(store: Store) -> DataFrame:
+    """Delivered orders, customers and units per month and category name, per month, per name and over everything.
+
+    A line counts once for each category name of its product and once in the
+    rows over all lines.  Lines are summed per order before anything is
+    counted, so the distinct counts work on orders, not on lines.
+    """
+    done = (store.shop_order.where(F.col("status") == COMPLETE)
+            .select(F.col("id").alias("order_id"), F.date_format("date_created", "yyyy-MM").alias("month"), F.lower("email").alias("customer")))
+    names = (store.product_category.join(store.category.select(F.col("id").alias("category_id"), F.col("name").alias("category")), "category_id")
+             .select("product_id", "category").distinct())
+    sold = store.order_line.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+
+    def counted(lines: DataFrame, *more: str) -> DataFrame:
+        per_order = lines.groupBy("order_id", *more).agg(F.sum("units").alias("units")).join(done, "order_id")
+        either = per_order.withColumn("month", F.explode(F.array("month", F.lit("all"))))
+        return either.groupBy("month", *more).agg(F.count_distinct("order_id").alias("orders"), F.count_distinct("customer").alias("customers"),
+                                                  F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+
+    by_name = counted(spread_join(sold, names.groupBy("product_id").agg(F.collect_set("category").alias("names")), "product_id", like=store.order_line)
+                      .withColumn("category", F.explode("names")), "category").withColumn("all_categories", F.lit(False))
+    overall = counted(sold).withColumn("category", F.lit("")).withColumn("all_categories", F.lit(True))
+    return by_name.unionByName(overall).select("month", "category", "all_categories", "orders", "customers", "units")
+
+
+MONTHLY_SALES_REPORT_SQL = """
+WITH line AS (
+  SELECT l.id, l.product_id, l.quantity, o.id AS order_id, lower(o.email) AS customer, unnest([strftime(o.date_created, '%Y-%m'), 'all']) AS month
+  FROM order_line l JOIN shop_order o ON o.id = l.order_id WHERE o.status = 'COMPLETE'),
+name AS (SELECT DISTINCT l.product_id, c.name FROM product_category l JOIN category c ON c.id = l.category_id)
+SELECT month, name AS category, false AS all_categories, count(DISTINCT order_id) AS orders, count(DISTINCT customer) AS customers,
+       coalesce(sum(quantity), 0)::BIGINT AS units
+FROM line JOIN name USING (product_id) GROUP BY month, name
+UNION ALL
+SELECT month, '', true, count(DISTINCT order_id), count(DISTINCT customer), coalesce(sum(quantity), 0)::BIGINT FROM line GROUP BY month
+"""

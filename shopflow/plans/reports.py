@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import approx, history, money, quality, reports, search, snapshot
+from shopflow.operators import approx, history, money, people, quality, repair, reports, search, snapshot
 from shopflow.plans.common import persist_table, report_as_jsonl
+from shopflow.schema import LOG_TABLES
 from shopflow.session import new_work_dir
+from shopflow.sources.sinks import write_store, write_table
 from shopflow.sources.store import read_store, read_table
 
 
@@ -156,3 +158,21 @@ def store_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the eight store tables, schema-checked, into a new snapshot folder; rows per table."""
     counts = snapshot.snapshot_store(read_store(spark, folder), new_work_dir(spark, "store_snapshot") + "/store")
     return persist_table(spark, counts, "store_snapshot_counts")
+
+
+def monthly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_sales_report(read_store(spark, folder))
+
+
+def customer_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything each person did, over all request logs, grouped into visits."""
+    return people.customer_visits({name: read_table(spark, folder, name) for name in LOG_TABLES})
+
+
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the store; write the new version and, in full, the rows it no longer holds."""
+    repaired = repair.repair_store(read_store(spark, folder))
+    out = new_work_dir(spark, "store_repair")
+    write_store(repaired.store, f"{out}/store")
+    write_table(repaired.quarantine, f"{out}/quarantine")
+    return repaired.changes
