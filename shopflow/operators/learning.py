@@ -27,27 +27,30 @@ def purchases(store: Store) -> DataFrame:
 
 def fit_recommender(bought: DataFrame, rank: int = 16, iterations: int = 10, reg: float = 0.05,
                     alpha: float = 2.0, seed: int = 7):
-    """Implicit-feedback ALS on (customer, product) units.  Returns (model, customer ids)."""
+    """Implicit-feedback ALS on (customer, product) units.  Returns (model, customer numbers, product numbers).
+
+    The model takes 32-bit numbers, so customers and products, whose ids may be larger, are numbered.
+    """
     from pyspark.ml.recommendation import ALS
 
     ensure_checkpoint_dir(bought.sparkSession)
     customers = cut(number_rows(bought.select("customer").distinct(), [F.col("customer")], "user", 0))
-    data = bought.join(customers, "customer").select(F.col("user").cast("int"), F.col("product_id").cast("int")
-                                                     .alias("item"), F.log1p("units").alias("rating"))
+    products = cut(number_rows(bought.select("product_id").distinct(), [F.col("product_id")], "item", 0))
+    data = bought.join(customers, "customer").join(products, "product_id").select(
+        F.col("user").cast("int"), F.col("item").cast("int"), F.log1p("units").alias("rating"))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               checkpointInterval=5)
-    return als.fit(data), customers
+    return als.fit(data), customers, products
 
 
 def product_recommendations(store: Store, top: int = 10) -> DataFrame:
     """The ``top`` products each customer is most likely to want, by learned latent factors."""
-    model, customers = fit_recommender(purchases(store))
+    model, customers, products = fit_recommender(purchases(store))
     recs = model.recommendForAllUsers(top).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    return (recs.join(customers, "user")
-            .select(F.col("customer").alias("email_key"), (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("rec.item").cast("bigint").alias("product_id"), F.col("rec.rating").cast("double")
-                    .alias("score")))
+    return (recs.withColumn("item", F.col("rec.item")).join(customers, "user").join(products, "item")
+            .select(F.col("customer").alias("email_key"), (F.col("pos") + 1).cast("int").alias("rank"), "product_id",
+                    F.col("rec.rating").cast("double").alias("score")))
 
 
 def monday(date) -> "F.Column":

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import baskets, graph, learning
 from shopflow.plans import analytics as jobs
@@ -137,9 +138,9 @@ def test_recommendations_beat_random_on_held_out_orders(spark, medium):
     bought = learning.purchases(store)
     held = bought.sample(fraction=0.2, seed=3)
     train = bought.subtract(held)
-    model, customers = learning.fit_recommender(train)
-    recs = model.recommendForAllUsers(10).join(customers, "user").selectExpr("customer", "explode(recommendations.item) AS item")
-    hits = recs.join(held.selectExpr("customer", "CAST(product_id AS INT) AS item"), ["customer", "item"]).count()
+    model, customers, products = learning.fit_recommender(train)
+    recs = model.recommendForAllUsers(10).join(customers, "user").selectExpr("customer", "explode(recommendations.item) AS item").join(products, "item")
+    hits = recs.join(held, ["customer", "product_id"]).count()
     n_items = bought.select("product_id").distinct().count()
     expected_random = held.count() * 10 / n_items
     assert hits > 3 * expected_random
@@ -152,3 +153,11 @@ def test_products_outside_the_catalog_are_left_out(spark, small):
     assert sorted(kept.collect()) == sorted(every.where("product_id % 2 = 0").collect())
     products = {r[0] for r in learning.product_recommendations(smaller).select("product_id").distinct().collect()}
     assert products and all(p % 2 == 0 for p in products)
+
+
+def test_recommendations_of_products_with_large_ids(spark, small):
+    store, far = read_store(spark, small), 2**40
+    moved = store.with_tables(product=store.product.withColumn("id", F.col("id") + far),
+                              order_line=store.order_line.withColumn("product_id", F.col("product_id") + far))
+    ids = learning.product_recommendations(moved).agg(F.min("product_id"), F.max("product_id")).first()
+    assert ids[0] > far and ids[1] <= far + store.product.agg(F.max("id")).first()[0]
