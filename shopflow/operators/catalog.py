@@ -8,10 +8,10 @@ it is stored, loaded by an earlier accepted file, or on an earlier line.
 
 Only the last rule makes files depend on each other, and only through names
 that several valid files share.  Those are resolved in rounds: in each round
-every undecided file that is the earliest live holder of all its names is
-accepted, and every file sharing a name with an earlier accepted file is
-rejected.  The earliest undecided file is always decided, so the loop ends,
-and in practice one or two rounds settle everything.
+every undecided file that is the earliest holder of all its names is accepted,
+and the other files with one of these names are rejected.  The earliest
+undecided file is always decided, so the loop ends, and in practice one or two
+rounds settle everything.
 """
 
 from __future__ import annotations
@@ -182,38 +182,37 @@ FROM checked c JOIN firsts f ON f.key = c.key WHERE len(c.fields) = 3
 """
 
 
-def _accept_in_order(names: DataFrame) -> DataFrame:
+def _accept_in_order(names: DataFrame, rounds_per_checkpoint: int = 3) -> DataFrame:
     """Greedy acceptance by upload order among files whose names may collide.
 
     ``names`` holds distinct (upload_id, key) of the otherwise valid files.
-    Files sharing no name with another valid file are accepted at once; the
-    rounds only run over the files that do.  Returns the accepted upload ids.
+    Files sharing no name with another valid file are accepted at once.  The
+    rounds only see the shared names of files that are still undecided: a file
+    that comes first for all of them is accepted, and the other files with its
+    names are out.  Returns the accepted upload ids.
     """
     names = cut(names)
     shared = names.groupBy("key").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
-    contested = names.join(shared.select("key"), "key", "left_semi").select("upload_id").distinct()
-    free = names.select("upload_id").distinct().join(contested, "upload_id", "left_anti")
-    contested = cut(contested)
-    if contested.isEmpty():
-        return free
-    names = names.join(contested, "upload_id", "left_semi")
-    undecided = contested
-    accepted = names.sparkSession.createDataFrame([], "upload_id BIGINT")
-    while True:
-        live = names.join(undecided.unionByName(accepted), "upload_id", "left_semi")
-        first = live.groupBy("key").agg(F.min("upload_id").alias("_first"))
-        verdict = (names.join(undecided, "upload_id", "left_semi").join(first, "key")
-                   .groupBy("upload_id").agg(F.bool_and(F.col("_first") == F.col("upload_id")).alias("_ok")))
-        newly = verdict.where("_ok").select("upload_id")
-        accepted = cut(accepted.unionByName(newly))
-        taken = names.join(accepted, "upload_id", "left_semi") \
-            .select("key", F.col("upload_id").alias("_holder"))
-        blocked = (names.join(undecided, "upload_id", "left_semi").join(taken, "key")
-                   .where(F.col("_holder") < F.col("upload_id")).select("upload_id"))
-        undecided = cut(undecided.join(accepted, "upload_id", "left_anti")
-                        .join(blocked, "upload_id", "left_anti"))
-        if undecided.isEmpty():
-            return free.unionByName(accepted)
+    undecided = cut(names.join(shared.select("key"), "key", "left_semi"))
+    accepted = names.select("upload_id").distinct().join(undecided, "upload_id", "left_anti")
+    done, held = 0, []
+    while not undecided.isEmpty():
+        first = undecided.groupBy("key").agg(F.min("upload_id").alias("_first"))
+        winners = (undecided.join(first, "key").groupBy("upload_id")
+                   .agg(F.bool_and(F.col("_first") == F.col("upload_id")).alias("_ok")).where("_ok").select("upload_id").persist())
+        taken = undecided.join(winners, "upload_id", "left_semi").select("key")
+        decided = undecided.join(taken, "key", "left_semi").select("upload_id")
+        accepted, undecided = accepted.unionByName(winners), undecided.join(decided, "upload_id", "left_anti").persist()
+        held += [winners, undecided]
+        done += 1
+        if done % rounds_per_checkpoint == 0:
+            accepted, undecided = cut(accepted), cut(undecided)
+            while held:
+                held.pop().unpersist()
+    accepted = cut(accepted)
+    for df in held:
+        df.unpersist()
+    return accepted
 
 
 @dataclass(frozen=True)

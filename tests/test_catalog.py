@@ -2,6 +2,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import catalog
 from shopflow.plans import catalog as jobs
@@ -159,3 +160,15 @@ def test_feed_check_does_not_depend_on_the_slices(spark, slice_bytes):
 def test_feed_check_matches_sql(spark, scale, medium, odd):
     folder = medium if scale == "sf0.01" else odd
     assert_same_rows(jobs.catalog_feed_check(spark, folder).toPandas(), duckdb_frame(folder, catalog.CATALOG_FEED_CHECK_SQL), "line_no")
+
+
+def test_a_long_chain_of_conflicting_files(spark, medium):
+    """Made-up files, each sharing a name with the next; some share more."""
+    owner = "owner@shop.example"
+    texts = [(i, owner, f"Tea,chain {i},1\nTea,chain {i + 1},1" + (f"\nTea,far {i % 7},1" if i % 10 == 0 else "")) for i in range(1, 41)]
+    uploads = spark.createDataFrame(texts, "upload_id long, email string, content string").withColumn("ts", F.current_timestamp())
+    want, _, _, _ = run_uploads(texts, [], [], {owner})
+    store = read_store(spark, medium)
+    store = store.with_tables(product=store.product.limit(0))
+    got = {r.upload_id: (r.error, r.products_added) for r in catalog.judge_uploads(store, uploads).decisions.collect()}
+    assert got == want
