@@ -75,7 +75,3 @@ def register_views(store: Store, **extra: DataFrame) -> None:
     """Expose every table (and any extra DataFrame) to SQL under its name."""
     for name, df in {**store.tables(), **extra}.items():
         df.createOrReplaceTempView(name)
-
-
-def empty_store(spark: SparkSession) -> Store:
-    return Store(**{n: spark.createDataFrame([], s) for n, s in S.STORE_TABLES.items()})

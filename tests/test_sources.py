@@ -1,3 +1,4 @@
+import json
 import os
 import tempfile
 
@@ -70,3 +71,26 @@ def test_write_store_round_trip(spark, small):
     for name in S.STORE_TABLES:
         a, b = getattr(store, name), getattr(again, name)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_order_requests_from_files(spark):
+    """Bodies stay as they were sent, broken ones too.  The requests are made up for the test."""
+    from shopflow.sources.files import read_order_request_files
+    folder = tempfile.mkdtemp(prefix="requests-")
+    bodies = ['{"requests":[{"id":1,"quantity":2}],"address":""}', "{broken", None]
+    with open(os.path.join(folder, "a.jsonl"), "w") as f:
+        for i, body in enumerate(bodies):
+            f.write(json.dumps({"request_id": i, "ts": "2025-01-02T03:04:05Z", "email": "a@x.org", "body": body}) + "\n")
+    got = read_order_request_files(spark, folder).orderBy("request_id").collect()
+    assert [(r.request_id, r.email, r.body) for r in got] == [(i, "a@x.org", b) for i, b in enumerate(bodies)]
+
+
+def test_only_rows_of_senders_with_a_role_stay(spark, small):
+    from shopflow.operators.access import keep_senders_with_role
+    store = read_store(spark, small)
+    roles = {r.account_id: r.role_id for r in store.account_role.collect()}
+    emails = [(a.email.upper(), roles[a.id]) for a in store.account.collect()] + [("nobody@x.org", 0)]
+    log = spark.createDataFrame(emails, "email string, role int")
+    for role in (1, 2, 3):
+        kept = keep_senders_with_role(log, store, role).collect()
+        assert sorted(map(tuple, kept)) == sorted(e for e in emails if e[1] == role)
