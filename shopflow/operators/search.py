@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import contains_term, ends_with_term
 from shopflow.operators.history import product_categories
+from shopflow.operators.lineage import cut
 from shopflow.sources.store import Store
 
 
@@ -71,6 +72,12 @@ def _pieces(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), *map(of, (1, 2, 3))))
 
 
+def _sent_if_few(rows: DataFrame, few: int = 50_000) -> DataFrame:
+    """Stored rows that a join sends to every task while they are few, and else shuffles with the other side."""
+    rows = cut(rows)
+    return F.broadcast(rows) if rows.count() <= few else rows.hint("merge")
+
+
 def search_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, product_id) for every product (id, name) whose name contains a term, wildcards and all.
 
@@ -78,6 +85,9 @@ def search_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
     that contains a term also contains each of its pieces of up to three
     characters, so an equi-join on one piece, the one that the fewest names
     have, finds all candidates.  Only they are compared with the term.
+
+    The pieces of all names take many times the room of the names themselves, so
+    they are never the side of a join that is sent to every task.
     """
     names = products.select(F.col("id").alias("product_id"), F.lower("name").alias("name"))
     in_names = names.select("product_id", "name", F.explode(_pieces(F.col("name"))).alias("piece"))
@@ -86,8 +96,8 @@ def search_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
     part = F.array_max(F.transform(F.split("term", "[%_]"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))["part"]
     in_terms = terms.withColumn("part", part).select("term", F.explode(_pieces(F.col("part"))).alias("piece"), "part") \
         .where(F.length("piece") == F.least(F.length("part"), F.lit(3)))
-    spread = in_names.join(in_terms.select("piece").distinct(), "piece", "left_semi").groupBy("piece").count()
-    rarest = in_terms.join(spread, "piece").groupBy("term").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
+    spread = in_names.join(_sent_if_few(in_terms.select("piece").distinct()), "piece", "left_semi").groupBy("piece").count()
+    rarest = _sent_if_few(in_terms.join(spread, "piece").groupBy("term").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece")))
     contains = F.when(F.col("term").rlike("[%_]"), F.like("name", F.concat(F.lit("%"), F.col("term"), F.lit("%")))) \
         .otherwise(F.contains("name", "term"))
     return in_names.join(rarest, "piece").where(contains).select("term", "product_id")

@@ -52,3 +52,12 @@ def test_scans_are_pruned_and_filtered(spark, store):
     plan = _plan(statistics.product_statistics(store))
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:int>" in plan
     assert "IsNotNull(quantity)" in plan
+
+
+def test_search_never_sends_the_pieces_of_all_names_to_every_task(spark, tmp_path):
+    """The products' rows are small and their pieces are not, so the terms must be the side that is sent."""
+    spark.range(2000).selectExpr("id", "concat('tea no. ', id) AS name").write.parquet(f"{tmp_path}/product")
+    terms = spark.createDataFrame([("tea",), ("no. 1_",)], "term string")
+    found = search.search_terms(spark.read.parquet(f"{tmp_path}/product"), terms)
+    assert "BuildLeft" not in _plan(found)
+    assert found.where("term = 'tea'").count() == 2000
