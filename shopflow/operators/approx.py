@@ -1,4 +1,4 @@
-"""Approximate aggregates: HyperLogLog++ distinct counts and quantile sketches.
+"""Approximate aggregates: HyperLogLog distinct counts and quantile sketches.
 
 Both sketches merge map-side, so hot keys cost no more than cold ones.
 """
@@ -12,15 +12,20 @@ from shopflow.functions.expressions import email_key, utc_date
 from shopflow.sources.store import Store
 
 DISTINCT_RSD = 0.01
+SKETCH_BITS = 14  # a full sketch has 2^14 registers: a standard error of 0.8 %
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_customers_per_product(store: Store) -> DataFrame:
-    """Estimated distinct customers (e-mail ignoring case) per ordered product."""
+    """Estimated distinct customers (e-mail ignoring case) per ordered product.
+
+    There may be millions of products, most with few customers, so each one's
+    sketch starts as a short list and only grows to full size with its customers.
+    """
     orders = store.shop_order.select(F.col("id").alias("order_id"), email_key(F.col("email")).alias("customer"))
     return (store.order_line.select("order_id", "product_id").join(orders, "order_id")
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer", DISTINCT_RSD).cast("bigint").alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", SKETCH_BITS)).cast("bigint").alias("customers")))
 
 
 def approx_order_amount_quantiles(store: Store) -> DataFrame:

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shopflow.operators import (accounts, history, lifecycle, money, orders, quality, reports, search,
+from shopflow.operators import (accounts, approx, history, lifecycle, money, orders, quality, reports, search,
                                 statistics)
 from shopflow.sources.store import read_store, read_table
 
@@ -61,3 +61,8 @@ def test_search_never_sends_the_pieces_of_all_names_to_every_task(spark, tmp_pat
     found = search.search_terms(spark.read.parquet(f"{tmp_path}/product"), terms)
     assert "BuildLeft" not in _plan(found)
     assert found.where("term = 'tea'").count() == 2000
+
+
+def test_customers_per_product_are_not_counted_in_full_size_buffers(store):
+    """This aggregate holds all its registers for every product from the first customer on."""
+    assert "approx_count_distinct" not in _plan(approx.approx_customers_per_product(store))
