@@ -115,6 +115,15 @@ def test_copurchase_rank_matches_power_iteration(spark, small):
     assert max(abs(got[p] - r[idx[p]]) / r[idx[p]] for p in nodes) < 1e-4
 
 
+def test_copurchase_rank_settles_a_long_chain_in_few_rounds(spark):
+    # made-up orders of two products each, which link 300 products in a row
+    lines = spark.createDataFrame([(o, p) for o in range(299) for p in (o, o + 1)], "order_id BIGINT, product_id BIGINT")
+    score = {r.product_id: r.score for r in graph.copurchase_rank(lines, max_rounds=30).collect()}
+    links = {p: [q for q in (p - 1, p + 1) if 0 <= q < 300] for p in range(300)}
+    for p, near in links.items():
+        assert math.isclose(score[p], 0.15 / 300 + 0.85 * sum(score[q] / len(links[q]) for q in near), rel_tol=1e-5)
+
+
 def test_demand_forecast_matches_least_squares(spark, small):
     weekly = learning.weekly_units(read_store(spark, small)).toPandas()
     last = weekly.week_start.max()
