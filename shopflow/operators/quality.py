@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shopflow import schema as S
 from shopflow.operators.sequence import max_before
+from shopflow.operators.skew import deal, spread_join
 from shopflow.schema import COMPLETE, CREATED, PENDING
 from shopflow.sources.store import Store
 
@@ -25,6 +26,9 @@ FOREIGN_KEYS = [
     ("escrow", "order_id", "shop_order", "id"),
 ]
 
+# References of which a few values can stand on a large share of all rows.
+UNEVEN = {"product_id", "category_id"}
+
 # Columns whose values must be unique ignoring case.
 UNIQUE_IGNORING_CASE = [("product", "name"), ("account", "email")]
 
@@ -51,14 +55,14 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
 
 def _duplicate_keys(name: str, df: DataFrame) -> DataFrame:
     key = S.STORE_TABLES[name].fields[0].name
-    return (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+    return (deal(df.where(F.col(key).isNotNull()).select(key), key).groupBy(key).count().where(F.col("count") > 1)
             .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("rule"),
                     F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("id")))
 
 
 def _unique_ignoring_case(name: str, column: str, df: DataFrame) -> DataFrame:
     key = S.STORE_TABLES[name].fields[0].name
-    keyed = df.select(F.col(key).alias("id"), F.lower(column).alias("_k")).where(F.col("_k").isNotNull())
+    keyed = deal(df.select(F.col(key).alias("id"), F.lower(column).alias("_k")).where(F.col("_k").isNotNull()), "_k")
     repeated = keyed.groupBy("_k").count().where(F.col("count") > 1).select("_k")
     return (keyed.join(repeated, "_k", "left_semi")
             .select(F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
@@ -67,10 +71,10 @@ def _unique_ignoring_case(name: str, column: str, df: DataFrame) -> DataFrame:
 
 def _dangling(tables: dict[str, DataFrame], table: str, column: str, ref: str, ref_col: str) -> DataFrame:
     key = S.STORE_TABLES[table].fields[0].name
-    target = tables[ref].select(F.col(ref_col).alias(column))
-    return (tables[table].where(F.col(column).isNotNull()).join(target, column, "left_anti")
-            .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                    F.lit(column).alias("column_name"), F.col(key).cast("bigint").alias("id")))
+    rows = tables[table].where(F.col(column).isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(column).alias("_ref"))
+    target = tables[ref].select(F.col(ref_col).alias("_ref"))
+    missing = spread_join(rows, target, "_ref", how="left_anti") if column in UNEVEN else deal(rows, "_ref").join(target, "_ref", "left_anti")
+    return missing.select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(column).alias("column_name"), "id")
 
 
 def missing_references(store: Store) -> DataFrame:

@@ -37,3 +37,11 @@ def test_constraint_check_finds_every_broken_row(spark):
             ("shop_order", "not_null", "status"), ("order_line", "foreign_key", "order_id"),
             ("escrow", "foreign_key", "order_id"), ("account", "unique", "email"),
             ("account_role", "foreign_key", "role_id")} <= found
+
+
+def test_keys_are_checked_in_as_many_tasks_as_set(spark):
+    # made-up lines: few bytes, which would otherwise be merged into one task
+    lines = spark.range(20000).selectExpr("id", "id AS order_id", "id % 7 AS product_id", "1 AS quantity")
+    twice = quality._duplicate_keys("order_line", lines.union(lines))
+    assert twice.count() == 20000
+    assert twice.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
