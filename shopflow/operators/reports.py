@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import email_key
-from shopflow.operators.skew import spread_join
+from shopflow.operators.skew import deal, spread_join
 from shopflow.schema import COMPLETE, CREATED, CUSTOMER, ROLE_NAMES
 from shopflow.sources.store import Store
 
@@ -177,7 +177,7 @@ def monthly_sales_report(store: Store) -> DataFrame:
     sold = store.order_line.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
 
     def counted(lines: DataFrame, *more: str) -> DataFrame:
-        per_order = lines.groupBy("order_id", *more).agg(F.sum("units").alias("units")).join(done, "order_id")
+        per_order = deal(lines, "order_id").groupBy("order_id", *more).agg(F.sum("units").alias("units")).join(done, "order_id")
         either = per_order.withColumn("month", F.explode(F.array("month", F.lit("all"))))
         return either.groupBy("month", *more).agg(F.count_distinct("order_id").alias("orders"), F.count_distinct("customer").alias("customers"),
                                                   F.coalesce(F.sum("units"), F.lit(0)).alias("units"))

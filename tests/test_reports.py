@@ -36,3 +36,9 @@ def test_report_matches_sql(spark, job, sql, key, scale, small, odd):
     got = job(spark, folder).toPandas()
     want = duckdb_frame(folder, sql)
     assert_same_rows(got, want, key)
+
+
+def test_monthly_report_counts_orders_in_as_many_tasks_as_set(spark, small):
+    plan = jobs.monthly_sales_report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    assert sum("RepartitionByExpression [order_id" in x and x.endswith(f"], {tasks}") for x in plan.splitlines()) == 2
