@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.expressions import email_key
 from shopflow.operators.ids import number_rows
 from shopflow.operators.lineage import cut
+from shopflow.operators.matches import best_matches
 from shopflow.session import ensure_checkpoint_dir
 from shopflow.sources.store import Store
 
@@ -47,10 +48,9 @@ def fit_recommender(bought: DataFrame, rank: int = 16, iterations: int = 10, reg
 def product_recommendations(store: Store, top: int = 10) -> DataFrame:
     """The ``top`` products each customer is most likely to want, by learned latent factors."""
     model, customers, products = fit_recommender(purchases(store))
-    recs = model.recommendForAllUsers(top).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    return (recs.withColumn("item", F.col("rec.item")).join(customers, "user").join(products, "item")
-            .select(F.col("customer").alias("email_key"), (F.col("pos") + 1).cast("int").alias("rank"), "product_id",
-                    F.col("rec.rating").cast("double").alias("score")))
+    best = best_matches(model.userFactors, model.itemFactors, top)
+    return (best.join(customers, best["id"] == customers["user"]).join(products, best["other_id"] == products["item"])
+            .select(F.col("customer").alias("email_key"), "rank", "product_id", F.col("score").cast("double").alias("score")))
 
 
 def monday(date) -> "F.Column":
