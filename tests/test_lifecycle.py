@@ -136,3 +136,15 @@ def test_running_sum_across_slices(spark):
     rows = [(k, i, i * i - 40) for k in "ab" for i in range(-5, 30)]
     got = running_sum(spark.createDataFrame(rows, "k string, i long, v long"), "i", "v", "total", ["k"], width=4).collect()
     assert {(r.k, r.i): r.total for r in got} == {(k, i): sum(j * j - 40 for j in range(-5, i + 1)) for k, i, _ in rows}
+
+
+def test_no_step_joins_for_all_moments_at_once(spark, small, monkeypatch):
+    joins, cut = [], lifecycle.cut
+
+    def counting(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return cut(df)
+
+    monkeypatch.setattr(lifecycle, "cut", counting)
+    lifecycle.replay(read_store(spark, small), read_table(spark, small, "order_event"))
+    assert 0 < max(joins) <= 4, joins
